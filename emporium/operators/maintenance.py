@@ -129,14 +129,15 @@ def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], compared:
     """
     keys = list(keys)
     value_cols = [c for c in out_cols if c not in keys]
-    o = old.select(*keys, F.struct(*[F.col(c) for c in set(compared) | set(value_cols)]).alias("_o"))
-    n = new.select(*keys, F.struct(*[F.col(c) for c in set(compared) | set(value_cols)]).alias("_n"))
+    carried = sorted(set(compared) | set(value_cols))
+    o = old.select(*[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], F.struct(*carried).alias("_o"))
+    n = new.select(*[F.col(k).alias(f"_nk{i}") for i, k in enumerate(keys)], F.struct(*carried).alias("_n"))
     cond = None
-    for k in keys:
-        c = o[k].eqNullSafe(n[k])
+    for i in range(len(keys)):
+        c = F.col(f"_ok{i}").eqNullSafe(F.col(f"_nk{i}"))
         cond = c if cond is None else cond & c
     j = o.join(n, cond, "full_outer").select(
-        *[F.coalesce(o[k], n[k]).alias(k) for k in keys], "_o", "_n"
+        *[F.coalesce(F.col(f"_ok{i}"), F.col(f"_nk{i}")).alias(k) for i, k in enumerate(keys)], "_o", "_n"
     )
     same = F.lit(True)
     for c in compared:

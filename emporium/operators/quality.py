@@ -224,23 +224,42 @@ def referential_integrity_check(
 # ---------------------------------------------------------------------------
 
 
+def tag_seen_keys(df: DataFrame, column: str, seen: DataFrame, name: str) -> DataFrame:
+    """Tag rows (not yet rejected) whose key already occurs in ``seen`` (keys curated earlier)."""
+    df = _start(df)
+    keys = (
+        seen.select(F.col(column).alias("_seen_key"))
+        .where(F.col("_seen_key").isNotNull())
+        .distinct()
+        .withColumn("_seen", F.lit(True))
+    )
+    joined = df.join(keys, df[column] == keys["_seen_key"], "left")
+    return _tag(joined, F.col("_seen").isNotNull(), name).drop("_seen_key", "_seen")
+
+
 def apply_rules(
     df: DataFrame,
     rules: Sequence[Rule],
     reference_dfs: Mapping[str, DataFrame] | None = None,
+    prior_keys: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Tag each row with the name of the first rule it fails, or NULL.
 
     Rules run in order and each sees only the rows that passed the earlier
     ones, all inside one lazy plan.  ``reference_dfs`` maps a parent table
-    name to its curated rows for referential rules.  An unknown check raises.
+    name to its curated rows for referential rules.  ``prior_keys`` maps a
+    unique column to keys curated by earlier runs, which then fail the
+    uniqueness rule too.  An unknown check raises.
     """
     reference_dfs = reference_dfs or {}
+    prior_keys = prior_keys or {}
     tagged = _start(df)
     for rule in rules:
         if rule.check == COMPLETENESS:
             tagged = _tag(tagged, F.col(rule.column).isNull(), rule.name)
         elif rule.check == UNIQUENESS:
+            if rule.column in prior_keys:
+                tagged = tag_seen_keys(tagged, rule.column, prior_keys[rule.column], rule.name)
             tagged = tag_duplicates(tagged, [rule.column], rule.name)
         elif rule.check == REFERENTIAL:
             table, column = rule.parent

@@ -132,6 +132,48 @@ def curate(
     )
 
 
+def curate_latest(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    out: str,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
+    """Curate only the newest drop of each entity and replace only that drop's partitions.
+
+    The newest drop is the greatest ``dt`` compared as a date.  Its rows get
+    the cleaning, casts and ordered rules, with uniqueness judged within the
+    drop; referential rules read the curated parents over all drops.  Older
+    partitions of ``<out>/curated`` and ``<out>/quarantine`` are not touched;
+    a target partition that gets no rows is emptied.  Returns one metric row
+    per entity: table_name, dt, valid_rows, quarantined_rows, quality_score.
+    """
+    for e in ENTITIES:
+        rules_for_table(rules, e)
+    rows = []
+    for e in ENTITIES:
+        df = raw[e]
+        latest = df.agg(F.max(F.col("dt").cast("date"))).first()[0]
+        if latest is None:
+            rows.append((e, None, 0, 0, 100.0))
+            continue
+        newest = df.where(F.col("dt") == F.lit(latest))
+        rs = rules_for_table(rules, e)
+        refs = {}
+        for r in rs:
+            if r.check == REFERENTIAL:
+                parent, column = r.parent
+                refs[parent] = spark.read.parquet(f"{out}/curated/{parent}").select(column)
+        tagged = apply_rules(prepare(newest, e), rs, refs)
+        valid, bad = write_split(
+            tagged, f"{out}/curated/{e}", f"{out}/quarantine/{e}", dynamic=True, target_values=[latest.isoformat()]
+        )
+        total = valid + bad
+        rows.append((e, latest, valid, bad, 100.0 if total == 0 else 100.0 * valid / total))
+    return spark.createDataFrame(
+        rows, "table_name string, dt date, valid_rows bigint, quarantined_rows bigint, quality_score double"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------

@@ -129,9 +129,8 @@ def load_manifest(
     if missing:
         raise FileNotFoundError(f"manifest lists missing files: {missing}")
     df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(urls)
-    return df.withColumn(
-        "dt", F.regexp_extract(F.col("_metadata.file_path"), r"/dt=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    )
+    folder_dt = F.regexp_extract(F.col("_metadata.file_path"), r"/dt=(\d{4}-\d{2}-\d{2})/", 1)
+    return df.withColumn("dt", F.nullif(folder_dt, F.lit("")).try_cast("date"))
 
 
 def conform_strict(df: DataFrame, schema: T.StructType) -> DataFrame:

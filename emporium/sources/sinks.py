@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.quality import FAILED_RULE, ROW_ID
@@ -62,21 +62,23 @@ def write_split(
 ) -> tuple[int, int]:
     """Write valid rows to the curated table and rejected rows, with their rule, to quarantine.
 
-    The tagged frame is persisted once so the rules run a single time for
-    both writes; the row counts are observed during the writes.  Returns
-    ``(valid_rows, quarantined_rows)``.
+    The tagged frame is persisted once, so the rules run a single time for
+    the count and both writes.  Returns ``(valid_rows, quarantined_rows)``.
     """
     tagged = tagged.drop(ROW_ID).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid_obs, bad_obs = Observation("valid"), Observation("quarantine")
-        valid = tagged.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE).observe(valid_obs, F.count(F.lit(1)).alias("n"))
-        bad = tagged.where(F.col(FAILED_RULE).isNotNull()).observe(bad_obs, F.count(F.lit(1)).alias("n"))
+        counts = tagged.agg(
+            F.count_if(F.col(FAILED_RULE).isNull()).alias("valid"),
+            F.count_if(F.col(FAILED_RULE).isNotNull()).alias("bad"),
+        ).first()
+        valid = tagged.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE)
+        bad = tagged.where(F.col(FAILED_RULE).isNotNull())
         for frame, root in ((valid, curated_root), (bad, quarantine_root)):
             if dynamic:
                 overwrite_partitions(frame, root, partition_col, target_values)
             else:
                 write_partitioned(frame, root, (partition_col,))
-        return int(valid_obs.get["n"]), int(bad_obs.get["n"])
+        return int(counts["valid"]), int(counts["bad"])
     finally:
         tagged.unpersist()
 
