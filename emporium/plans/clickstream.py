@@ -259,3 +259,147 @@ def partner_share_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{new_run_dir(spark, 'share')}/partner"
     export_share(tables, {"daily_events": ["event_date", "total_events"]}, root)
     return spark.read.parquet(f"{root}/daily_events").orderBy("event_date")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the raw tables)
+# ---------------------------------------------------------------------------
+
+# Silver clickstream: strict ISO parse, incomplete rows dropped, text
+# normalised, allow-list, latest ingested copy per (session_id, event_ts).
+SILVER_CLICKSTREAM_SQL = r"""
+WITH parsed AS (
+    SELECT session_id, customer_id,
+           lower(trim(event_type)) AS event_type,
+           CASE WHEN regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                THEN TRY_CAST(event_ts AS TIMESTAMP) END AS event_ts,
+           lower(trim(page)) AS page, source_file, ingestion_timestamp
+    FROM shop_clickstream
+), kept AS (
+    SELECT * FROM parsed
+    WHERE session_id IS NOT NULL AND customer_id IS NOT NULL AND event_ts IS NOT NULL
+      AND event_type IN ('search', 'click', 'cart', 'checkout')
+    QUALIFY row_number() OVER (PARTITION BY session_id, event_ts
+                               ORDER BY ingestion_timestamp DESC, source_file, customer_id, event_type, page) = 1
+)
+SELECT session_id, customer_id, event_type, event_ts,
+       CAST(event_ts AS DATE) AS event_date, CAST(hour(event_ts) AS INTEGER) AS event_hour,
+       page, source_file
+FROM kept
+"""
+
+GOLD_DAILY_EVENTS_SQL = f"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS total_events
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_date ORDER BY event_date
+"""
+
+GOLD_EVENT_SUMMARY_SQL = f"""
+SELECT event_type, CAST(count(*) AS BIGINT) AS total_events
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_type ORDER BY total_events DESC, event_type
+"""
+
+GOLD_PAGE_SUMMARY_SQL = f"""
+SELECT page, CAST(count(*) AS BIGINT) AS page_visits
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY page ORDER BY page_visits DESC, page NULLS LAST
+"""
+
+GOLD_DAILY_ACTIVE_CUSTOMERS_SQL = f"""
+SELECT event_date, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_date ORDER BY event_date
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS unique_sessions
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_date
+"""
+
+HOURLY_ACTIVITY_SQL = f"""
+SELECT event_hour, CAST(count(*) AS BIGINT) AS total_events
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_hour
+"""
+
+KPI_SUMMARY_SQL = f"""
+SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS total_customers,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS total_sessions,
+       CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT event_date) AS BIGINT) AS active_days
+FROM ({SILVER_CLICKSTREAM_SQL}) s
+"""
+
+DASHBOARD_HEADER_SQL = f"""
+SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS total_customers,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS total_sessions,
+       CAST(count(*) AS BIGINT) AS total_events
+FROM ({SILVER_CLICKSTREAM_SQL}) s
+"""
+
+SILVER_QUALITY_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS unique_sessions,
+       min(event_ts) AS earliest_event, max(event_ts) AS latest_event
+FROM ({SILVER_CLICKSTREAM_SQL}) s
+"""
+
+AVG_EVENTS_PER_SESSION_SQL = f"""
+SELECT CAST(avg(n) AS DOUBLE) AS avg_events_per_session
+FROM (SELECT session_id, count(*) AS n FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY session_id) t
+"""
+
+TOP_CUSTOMERS_BY_EVENTS_SQL = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS total_events
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY customer_id
+ORDER BY total_events DESC, customer_id LIMIT 20
+"""
+
+TOP_SESSIONS_BY_EVENTS_SQL = f"""
+SELECT session_id, CAST(count(*) AS BIGINT) AS events_in_session
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY session_id
+ORDER BY events_in_session DESC, session_id LIMIT 20
+"""
+
+TOP_PAGES_SQL = f"""
+SELECT page, CAST(count(*) AS BIGINT) AS page_visits
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY page
+ORDER BY page_visits DESC, page NULLS LAST LIMIT 10
+"""
+
+EVENT_TYPE_SHARE_SQL = f"""
+WITH g AS (SELECT event_type, count(*) AS total_events FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_type)
+SELECT event_type, CAST(total_events AS BIGINT) AS total_events,
+       CAST(round(CAST(total_events AS DECIMAL(38, 10)) * 100 / (SELECT sum(total_events) FROM g), 2) AS DOUBLE) AS percentage
+FROM g ORDER BY total_events DESC, event_type
+"""
+
+DAILY_TRAFFIC_TREND_SQL = f"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers
+FROM ({SILVER_CLICKSTREAM_SQL}) s GROUP BY event_date ORDER BY event_date
+"""
+
+TRAFFIC_ALERT_SQL = f"""
+SELECT DATE '2026-07-15' AS as_of, CAST(count(*) AS BIGINT) AS today_events, count(*) < 100 AS alert
+FROM ({SILVER_CLICKSTREAM_SQL}) s WHERE event_date = DATE '2026-07-15'
+"""
+
+SILVER_RECONCILE_COUNTS_SQL = f"""
+SELECT CAST((SELECT count(*) FROM shop_clickstream) AS BIGINT) AS bronze_records,
+       CAST((SELECT count(*) FROM ({SILVER_CLICKSTREAM_SQL}) s) AS BIGINT) AS silver_records,
+       CAST((SELECT count(*) FROM shop_clickstream) - (SELECT count(*) FROM ({SILVER_CLICKSTREAM_SQL}) s) AS BIGINT) AS removed_records
+"""
+
+BRONZE_EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS total_events
+FROM shop_clickstream GROUP BY event_type ORDER BY total_events DESC, event_type NULLS LAST
+"""
+
+BRONZE_PAGE_COUNTS_SQL = """
+SELECT page, CAST(count(*) AS BIGINT) AS page_visits
+FROM shop_clickstream GROUP BY page ORDER BY page_visits DESC, page NULLS LAST
+"""
+
+BRONZE_EVENT_TIME_RANGE_SQL = """
+SELECT min(event_ts COLLATE "binary") AS earliest_event, max(event_ts COLLATE "binary") AS latest_event FROM shop_clickstream
+"""

@@ -264,3 +264,52 @@ __all__ = [
     "process_table",
     "score_expr",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the raw tables)
+# ---------------------------------------------------------------------------
+
+ORDERS_WITH_KNOWN_CUSTOMER_SQL = """
+SELECT NULLIF(o.order_id, '') AS order_id, NULLIF(o.customer_id, '') AS customer_id, NULLIF(o.order_ts, '') AS order_ts,
+       NULLIF(o.store_region, '') AS store_region, NULLIF(o.status, '') AS status,
+       NULLIF(o.discount_code, '') AS discount_code, o.dt
+FROM shop_orders o
+WHERE NULLIF(o.customer_id, '') IN (SELECT NULLIF(customer_id, '') FROM shop_customers WHERE NULLIF(customer_id, '') IS NOT NULL)
+"""
+
+ORDER_ITEMS_UNKNOWN_PRODUCT_SQL = """
+SELECT NULLIF(i.order_id, '') AS order_id, NULLIF(i.product_id, '') AS product_id, i.quantity, i.unit_price,
+       i.line_total, NULLIF(i.discount_code, '') AS discount_code, i.dt
+FROM shop_order_items i
+WHERE NULLIF(i.product_id, '') IS NULL
+   OR NULLIF(i.product_id, '') NOT IN (SELECT NULLIF(product_id, '') FROM shop_products WHERE NULLIF(product_id, '') IS NOT NULL)
+"""
+
+CUSTOMER_KEY_OVERLAP_SQL = """
+SELECT NULLIF(customer_id, '') AS customer_id FROM shop_orders
+INTERSECT
+SELECT NULLIF(customer_id, '') AS customer_id FROM shop_customers
+"""
+
+# Rejections per rule: completeness, then one survivor per key, then the
+# referential check of the survivors (copies of a key agree on the checked
+# columns in these tables, so which copy survives does not change the counts).
+RULE_VIOLATION_COUNTS_SQL = """
+WITH cu AS (SELECT NULLIF(customer_id, '') AS k FROM shop_customers),
+pr AS (SELECT NULLIF(product_id, '') AS k FROM shop_products),
+ord AS (SELECT NULLIF(order_id, '') AS k, NULLIF(customer_id, '') AS c FROM shop_orders),
+ord_first AS (SELECT k, c FROM ord WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY c) = 1),
+it AS (SELECT NULLIF(product_id, '') AS p FROM shop_order_items)
+SELECT 'customers' AS table_name, 'Completeness:customer_id' AS rule, CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) AS violations FROM cu
+UNION ALL SELECT 'customers', 'Uniqueness:customer_id', CAST(count(*) FILTER (WHERE k IS NOT NULL) - count(DISTINCT k) AS BIGINT) FROM cu
+UNION ALL SELECT 'products', 'Completeness:product_id', CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) FROM pr
+UNION ALL SELECT 'products', 'Uniqueness:product_id', CAST(count(*) FILTER (WHERE k IS NOT NULL) - count(DISTINCT k) AS BIGINT) FROM pr
+UNION ALL SELECT 'orders', 'Completeness:order_id', CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) FROM ord
+UNION ALL SELECT 'orders', 'Uniqueness:order_id', CAST(count(*) FILTER (WHERE k IS NOT NULL) - count(DISTINCT k) AS BIGINT) FROM ord
+UNION ALL SELECT 'orders', 'ReferentialIntegrity:customer_id',
+    CAST(count(*) FILTER (WHERE c IS NULL OR c NOT IN (SELECT k FROM cu WHERE k IS NOT NULL)) AS BIGINT) FROM ord_first
+UNION ALL SELECT 'order_items', 'Completeness:product_id', CAST(count(*) FILTER (WHERE p IS NULL) AS BIGINT) FROM it
+UNION ALL SELECT 'order_items', 'ReferentialIntegrity:product_id',
+    CAST(count(*) FILTER (WHERE p IS NOT NULL AND p NOT IN (SELECT k FROM pr WHERE k IS NOT NULL)) AS BIGINT) FROM it
+"""

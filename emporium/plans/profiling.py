@@ -150,3 +150,43 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         for t in (SHOP_ORDERS, SHOP_CUSTOMERS)
     ]
     return _per_table(parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the raw tables)
+# ---------------------------------------------------------------------------
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'shop_customers' AS table_name, CAST(count(*) AS BIGINT) AS total_records FROM shop_customers
+UNION ALL SELECT 'shop_products', CAST(count(*) AS BIGINT) FROM shop_products
+UNION ALL SELECT 'shop_orders', CAST(count(*) AS BIGINT) FROM shop_orders
+UNION ALL SELECT 'shop_order_items', CAST(count(*) AS BIGINT) FROM shop_order_items
+UNION ALL SELECT 'shop_clickstream', CAST(count(*) AS BIGINT) FROM shop_clickstream
+"""
+
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT 'shop_customers' AS table_name, CAST((SELECT count(*) FROM shop_customers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_customers)) AS BIGINT) AS duplicate_rows, CAST((SELECT count(*) FROM shop_customers) AS BIGINT) AS total_records
+UNION ALL SELECT 'shop_products', CAST((SELECT count(*) FROM shop_products) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_products)) AS BIGINT), CAST((SELECT count(*) FROM shop_products) AS BIGINT)
+UNION ALL SELECT 'shop_orders', CAST((SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)) AS BIGINT), CAST((SELECT count(*) FROM shop_orders) AS BIGINT)
+UNION ALL SELECT 'shop_order_items', CAST((SELECT count(*) FROM shop_order_items) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_order_items)) AS BIGINT), CAST((SELECT count(*) FROM shop_order_items) AS BIGINT)
+UNION ALL SELECT 'shop_clickstream', CAST((SELECT count(*) FROM shop_clickstream) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_clickstream)) AS BIGINT), CAST((SELECT count(*) FROM shop_clickstream) AS BIGINT)
+"""
+
+INVALID_ITEM_COUNTS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE product_id = 'INVALID_PROD') AS BIGINT) AS invalid_product,
+       CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS nonpositive_quantity
+FROM shop_order_items
+"""
+
+PRODUCT_PRICE_RANGE_SQL = r"""
+SELECT min(p) AS min_price, max(p) AS max_price
+FROM (SELECT CASE WHEN regexp_full_match(unit_price, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+                  THEN TRY_CAST(trim(unit_price) AS DOUBLE) END AS p FROM shop_products) t
+"""
+
+DESCRIBE_LINE_TOTAL_SQL = """
+SELECT CAST(count(line_total) AS BIGINT) AS count, avg(line_total) AS mean, stddev_samp(line_total) AS std,
+       min(line_total) AS min, quantile_cont(line_total, 0.25) AS p25, quantile_cont(line_total, 0.5) AS p50,
+       quantile_cont(line_total, 0.75) AS p75, max(line_total) AS max
+FROM shop_order_items
+"""

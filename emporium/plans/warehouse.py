@@ -97,3 +97,76 @@ def items_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, SHOP_ORDER_ITEMS)
     products = read_table(spark, data_dir, SHOP_PRODUCTS)
     return wh.enrich(items, products, "product_id", ["category"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the raw tables)
+# ---------------------------------------------------------------------------
+
+# The star schema from the raw tables: curated customers and products (one
+# row per non-NULL key), curated orders (one per order id, known customer),
+# curated lines (known product) joined to their order.
+STAR_SCHEMA_SQL = r"""
+WITH c AS (
+    SELECT DISTINCT NULLIF(customer_id, '') AS customer_id FROM shop_customers WHERE NULLIF(customer_id, '') IS NOT NULL
+), p AS (
+    SELECT NULLIF(product_id, '') AS product_id, NULLIF(category, '') AS category FROM shop_products
+    WHERE NULLIF(product_id, '') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY NULLIF(product_id, '') ORDER BY dt, category) = 1
+), o AS (
+    SELECT NULLIF(order_id, '') AS order_id, NULLIF(customer_id, '') AS customer_id,
+           CAST(CASE WHEN regexp_full_match(order_ts, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?')
+                     THEN TRY_CAST(order_ts AS TIMESTAMP) END AS DATE) AS order_date
+    FROM shop_orders WHERE NULLIF(order_id, '') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY NULLIF(order_id, '') ORDER BY dt, customer_id, order_ts) = 1
+), o_ok AS (
+    SELECT * FROM o WHERE customer_id IN (SELECT customer_id FROM c)
+), i AS (
+    SELECT NULLIF(order_id, '') AS order_id, NULLIF(product_id, '') AS product_id, quantity, line_total, dt
+    FROM shop_order_items WHERE NULLIF(product_id, '') IN (SELECT product_id FROM p)
+), fact AS (
+    SELECT i.order_id, o_ok.order_date, o_ok.customer_id, i.product_id, i.quantity, i.line_total AS amount, i.dt
+    FROM i JOIN o_ok USING (order_id)
+)
+"""
+
+BUILD_FACT_ORDER_ITEMS_SQL = STAR_SCHEMA_SQL + """
+SELECT order_id, order_date, customer_id, product_id, quantity, amount, dt FROM fact
+"""
+
+REVENUE_BY_CATEGORY_SQL = STAR_SCHEMA_SQL + """
+SELECT p.category, CAST(SUM(CAST(fact.amount AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS total_revenue
+FROM fact JOIN p USING (product_id)
+WHERE fact.order_date BETWEEN DATE '2026-04-01' AND DATE '2026-06-30'
+GROUP BY p.category ORDER BY total_revenue DESC, p.category NULLS LAST
+"""
+
+REVENUE_BY_CATEGORY_ON_DAY_SQL = STAR_SCHEMA_SQL + """
+SELECT p.category, CAST(SUM(CAST(fact.amount AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS total_revenue
+FROM fact JOIN p USING (product_id)
+WHERE fact.order_date = DATE '2026-06-15'
+GROUP BY p.category ORDER BY total_revenue DESC, p.category NULLS LAST
+"""
+
+DAILY_REVENUE_BY_CATEGORY_SQL = STAR_SCHEMA_SQL + """
+SELECT fact.order_date, p.category,
+       CAST(SUM(CAST(fact.amount AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS total_revenue,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM fact JOIN p USING (product_id)
+GROUP BY fact.order_date, p.category
+"""
+
+ORDER_VOLUME_BY_DAY_SQL = r"""
+SELECT CAST(ts AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS total_orders
+FROM (SELECT CASE WHEN regexp_full_match(order_ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                  THEN TRY_CAST(order_ts AS TIMESTAMP) END AS ts FROM shop_orders) t
+WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+TOP_CATEGORIES_BY_LINE_TOTAL_SQL = """
+WITH p AS (SELECT product_id, any_value(category) AS category FROM shop_products WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT p.category, CAST(SUM(CAST(i.line_total AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS total_line_total
+FROM shop_order_items i JOIN p ON i.product_id = p.product_id
+WHERE p.category IS NOT NULL
+GROUP BY p.category ORDER BY total_line_total DESC NULLS LAST, p.category LIMIT 10
+"""
