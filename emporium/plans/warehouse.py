@@ -77,6 +77,18 @@ def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def revenue_by_category_from_summary(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """The range revenue report answered from the stored daily summary instead of the fact.
+
+    The summary is written once; the report then reads only its rows in the
+    date range, which stays small however many order lines there are.
+    """
+    fact, dim, _ = star_schema(spark, data_dir)
+    path = f"{new_run_dir(spark, 'summary')}/daily_revenue_by_category"
+    save_table(wh.daily_revenue_by_category(fact, dim), path)
+    return wh.summary_revenue_by_category(spark.read.parquet(path), start, end)
+
+
 def order_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw orders per calendar day of the parsed order time."""
     orders = read_table(spark, data_dir, SHOP_ORDERS).select(
@@ -156,6 +168,8 @@ FROM fact JOIN p USING (product_id)
 GROUP BY fact.order_date, p.category
 """
 
+REVENUE_BY_CATEGORY_FROM_SUMMARY_SQL = REVENUE_BY_CATEGORY_SQL
+
 ORDER_VOLUME_BY_DAY_SQL = r"""
 SELECT CAST(ts AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS total_orders
 FROM (SELECT CASE WHEN regexp_full_match(order_ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')

@@ -13,6 +13,7 @@ from emporium.plans import warehouse as wh
 CASES = {
     "revenue_by_category": (wh.revenue_by_category, wh.REVENUE_BY_CATEGORY_SQL, True),
     "revenue_by_category_on_day": (wh.revenue_by_category_on_day, wh.REVENUE_BY_CATEGORY_ON_DAY_SQL, True),
+    "revenue_by_category_from_summary": (wh.revenue_by_category_from_summary, wh.REVENUE_BY_CATEGORY_FROM_SUMMARY_SQL, True),
     "daily_revenue_by_category": (wh.daily_revenue_by_category, wh.DAILY_REVENUE_BY_CATEGORY_SQL, False),
     "build_fact_order_items": (wh.build_fact_order_items, wh.BUILD_FACT_ORDER_ITEMS_SQL, False),
     "order_volume_by_day": (wh.order_volume_by_day, wh.ORDER_VOLUME_BY_DAY_SQL, False),
