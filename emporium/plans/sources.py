@@ -48,7 +48,7 @@ CLICKSTREAM_LANDED = T.StructType(
 
 def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt") -> None:
     """Write one folder per landing date, ``<root>/<partition_col>=YYYY-MM-DD``, in the source format."""
-    writer = df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(root)
     elif fmt == "json":

@@ -14,11 +14,13 @@ from emporium.operators.quality import FAILED_RULE, ROW_ID
 def write_partitioned(df: DataFrame, root: str, partition_cols: Sequence[str] = ("dt",), mode: str = "overwrite") -> None:
     """Replace (or append to) a Parquet table partitioned by ``partition_cols``.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few partition folders and files stay large.
+    No shuffle is added: each task sorts its rows by the partition columns
+    and writes one file per partition value it holds, so a partition value
+    holding a large share of rows is still spread over every task.  Small
+    files can be merged later with ``operators.maintenance.compact``.
     """
     cols = list(partition_cols)
-    out = df.repartition(*cols) if cols else df
+    out = df.sortWithinPartitions(*cols) if cols else df
     writer = out.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -38,7 +40,7 @@ def overwrite_partitions(
     not outlive a clean rerun.  Other partitions are not touched.
     """
     (
-        df.repartition(partition_col)
+        df.sortWithinPartitions(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -98,7 +100,7 @@ def land_raw(df: DataFrame, root: str, fmt: str, partition_col: str = "dt") -> N
     field so it reads back as NULL) or ``json`` (newline-delimited; NULL
     fields are omitted).
     """
-    out = df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    out = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
     if fmt == "csv":
         out.option("header", True).option("escape", '"').option("nullValue", None).csv(root)
     elif fmt == "json":
