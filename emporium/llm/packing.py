@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.tables import store, text_slices
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS, BREAK = 700_000, "\x01"
 
 
 class WordTokenizer:
@@ -36,6 +36,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        (self.break_id,) = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -43,11 +44,19 @@ class WordTokenizer:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        self.learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, each)) for each in words]
 
+    def learn(self, new: set[str]) -> None:
+        """Tokenize words, all in one call: a word of a single token parts them."""
+        plain = [word for word in new if BREAK not in word]
+        ids = np.array(self.tokenizer.encode(f" {BREAK} ".join(["", *plain, ""]), add_special_tokens=False).ids, "<u4")
+        cuts, data = np.flatnonzero(ids == self.break_id).tolist(), ids.tobytes()
+        for word, a, b in zip(plain, cuts, cuts[1:], strict=False):
+            self.known[word] = data[4 * a + 4 : 4 * b]
+        for word in new.difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -65,7 +74,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=2 << 20):
             coded = [x + end for x in tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])]
             counts = np.array([len(x) // 4 for x in coded], "i8")
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 600_000
 
 
 class PieceCoder:

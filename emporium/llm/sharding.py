@@ -66,7 +66,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFra
     linked = number_rows(nodes.join(groups, "link", "left_semi"), ["link", "doc_id"], "linked")
     single = number_rows(nodes.join(groups, "link", "left_anti"), ["doc_id"], "single")
     n_linked, limits = linked.count(), quotas(nodes.count(), shards)
-    linked = linked.withColumn("shard", shard_at(F.col("number"), quotas(n_linked, shards))).drop("number")
+    # A little room in each shard, if there can be any, lets parts of a group move together.
+    roomy = [limit * 19 // 20 for limit in limits]
+    linked = linked.withColumn("shard", shard_at(F.col("number"), roomy if sum(roomy) >= n_linked else limits)).drop("number")
     linked = propagate(linked, limits, rounds)
     held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
     free = [limit - held.get(s, 0) for s, limit in enumerate(limits)]

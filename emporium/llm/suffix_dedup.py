@@ -139,11 +139,13 @@ def least_owners(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owner
     for at in range(1, len(order), 200_000):
         some = strings[order[at - 1 : at + 200_000]]
         new[at : at + 200_000] = (some[1:] != some[:-1]).any(axis=1)
-    text = np.repeat(np.arange(len(starts)), counts)
     offset = np.cumsum(counts) - counts
-    number = order - starts[np.searchsorted(starts, order, "right") - 1] + offset[np.searchsorted(starts, order, "right") - 1]
+    first = np.zeros(len(data), "i4")
+    first[starts] = 1
+    text = (np.cumsum(first, dtype="i4") - 1)[order]
+    number = order - (starts - offset)[text]
     group = np.flatnonzero(new)
-    least = np.minimum.reduceat(owners[text[number]], group)
+    least = np.minimum.reduceat(owners[text], group)
     out = np.empty(len(order), "i8")
     out[number] = np.repeat(least, np.diff(np.append(group, len(order))))
     return out
