@@ -8,7 +8,6 @@ another and nothing is removed behind a reader's back.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,10 +43,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of ``job``."""
-    path = f"{work_root(spark)}/emporium-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/emporium-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -51,31 +51,28 @@ def compact(df: DataFrame, dst: str, target_file_bytes: int = TARGET_FILE_BYTES)
     return n_files
 
 
-def _order_bits(c: Column, dtype: T.DataType, bits: int) -> Column:
-    """An order-preserving unsigned integer of ``bits`` bits for a column value (NULL first)."""
-    top = (1 << bits) - 1
-    if isinstance(dtype, T.DateType):
-        v = F.unix_date(c) - F.lit(18000)  # days since 2019-04-15; dates of the data sit in range
-        return F.coalesce(F.greatest(F.least(v, F.lit(top)), F.lit(0)), F.lit(0)).cast("long")
-    if isinstance(dtype, T.StringType):
-        # The first two characters' code units (below 256) keep the text order.
-        first = F.least(F.ascii(F.substring(c, 1, 1)), F.lit(255))
-        second = F.least(F.ascii(F.substring(c, 2, 1)), F.lit(255))
-        v = F.shiftleft(first.cast("long"), 8) + second.cast("long")
-        return F.coalesce(F.shiftright(v, max(0, 16 - bits)), F.lit(0)).cast("long")
-    if isinstance(dtype, T.IntegralType):
-        return F.coalesce(F.greatest(F.least(c.cast("long"), F.lit(top)), F.lit(0)), F.lit(0)).cast("long")
-    raise TypeError(f"z-order does not support {dtype}")
-
-
-def z_value(df: DataFrame, cols: Sequence[str], bits: int = 16) -> Column:
-    """Interleave the bits of each column's order-preserving integer (Morton order)."""
-    parts = [_order_bits(F.col(c), df.schema[c].dataType, bits) for c in cols]
-    k = len(parts)
+def rank_cuts(df: DataFrame, col: str, bits: int, sample_rows: int = 20_000) -> list:
+    """Values that part a column into ``2**bits`` ranges of about equal row counts.
+
+    They are taken from at most ``sample_rows`` rows; only the layout depends on them.
+    """
+    some = df.where(F.col(col).isNotNull()).select(col).orderBy(F.xxhash64(*df.columns)).limit(sample_rows)
+    values = sorted(r[0] for r in some.collect())
+    return sorted({values[len(values) * i // (1 << bits)] for i in range(1, 1 << bits)}) if values else []
+
+
+def z_value(df: DataFrame, cols: Sequence[str], bits: int = 5) -> Column:
+    """Interleave the bits of each column's rank among its own values (Morton order, NULL first).
+
+    Ranks give every column the same say, whatever its type and spread.
+    """
     z = F.lit(0).cast("long")
-    for bit in range(bits):
-        for j, p in enumerate(parts):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(p, bit).bitwiseAND(F.lit(1)), bit * k + (k - 1 - j)))
+    for j, col in enumerate(cols):
+        cuts = rank_cuts(df, col, bits)
+        rank = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(col))) if cuts else F.lit(0)
+        rank = F.when(F.col(col).isNull(), 0).otherwise(rank).cast("long")
+        for bit in range(bits):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(cols) + len(cols) - 1 - j))
     return z
 
 
@@ -110,8 +107,10 @@ def distribute_sorted(
     Joins and aggregations on ``dist_key`` against another table bucketed the
     same way need no shuffle.  Returns the stored table.
     """
+    # One task for each bucket writes one file, so a bucket is sorted as a whole.
     (
-        df.write.mode("overwrite")
+        df.repartition(num_buckets, dist_key)
+        .write.mode("overwrite")
         .bucketBy(num_buckets, dist_key)
         .sortBy(*sort_keys)
         .option("path", path)

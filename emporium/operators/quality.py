@@ -123,11 +123,6 @@ def check_completeness(
     return df.where(complete), df.where(~complete)
 
 
-def completeness_check(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Split on one column being NULL."""
-    return df.where(F.col(column).isNotNull()), df.where(F.col(column).isNull())
-
-
 def with_row_id(df: DataFrame) -> DataFrame:
     """Make sure the frame carries a unique row id.
 
@@ -253,7 +248,9 @@ def apply_rules(
     """
     reference_dfs = reference_dfs or {}
     prior_keys = prior_keys or {}
-    tagged = _start(df)
+    # A generated id must be taken before any join: after one, each branch of the plan could
+    # number the rows in another order.
+    tagged = _start(with_row_id(df) if any(r.check == UNIQUENESS for r in rules) else df)
     for rule in rules:
         if rule.check == COMPLETENESS:
             tagged = _tag(tagged, F.col(rule.column).isNull(), rule.name)

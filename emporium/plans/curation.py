@@ -47,6 +47,11 @@ def prepare(df: DataFrame, entity: str) -> DataFrame:
     return cast_columns(handle_nulls(df), ENTITY_CASTS[entity])
 
 
+def curated_keys(spark: SparkSession, raw: Mapping[str, DataFrame], out: str, parent: str, column: str) -> DataFrame:
+    """Keys of a parent's stored curated rows; the schema is given, as an empty table has no file to take it from."""
+    return spark.read.schema(prepare(raw[parent], parent).drop(ROW_ID).schema).parquet(f"{out}/curated/{parent}").select(column)
+
+
 def parent_keys(prepared: DataFrame, tagged: DataFrame | None, rules: Sequence[Rule], column: str) -> DataFrame:
     """Keys of the curated parent rows, using the cheap distinct-key form when the rules allow."""
     keys = surviving_keys(prepared, rules, column)
@@ -118,7 +123,7 @@ def curate(
         for r in rs:
             if r.check == REFERENTIAL:
                 parent, column = r.parent
-                refs[parent] = spark.read.parquet(f"{out}/curated/{parent}").select(column)
+                refs[parent] = curated_keys(spark, raw, out, parent, column)
         tagged = apply_rules(prepare(raw[e], e), rs, refs)
         valid, bad = write_split(tagged, f"{out}/curated/{e}", f"{out}/quarantine/{e}")
         total = valid + bad
@@ -162,7 +167,7 @@ def curate_latest(
         for r in rs:
             if r.check == REFERENTIAL:
                 parent, column = r.parent
-                refs[parent] = spark.read.parquet(f"{out}/curated/{parent}").select(column)
+                refs[parent] = curated_keys(spark, raw, out, parent, column)
         tagged = apply_rules(prepare(newest, e), rs, refs)
         valid, bad = write_split(
             tagged, f"{out}/curated/{e}", f"{out}/quarantine/{e}", dynamic=True, target_values=[latest.isoformat()]

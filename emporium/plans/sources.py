@@ -21,6 +21,8 @@ from emporium.schemas import (
     SHOP_PRODUCTS,
 )
 from emporium.sources.files import (
+    CSV_OPTIONS,
+    JSON_OPTIONS,
     list_partitions,
     load_errors,
     read_evolving,
@@ -29,16 +31,6 @@ from emporium.sources.files import (
 )
 from emporium.sources.tables import read_table
 
-# Options that make CSV drops round-trip: RFC 4180 quoting, white space kept,
-# multi-line values allowed.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 # Clickstream as landed, audit columns included.
 CLICKSTREAM_LANDED = T.StructType(
     list(CLICKSTREAM_JSON.fields)
@@ -52,7 +44,7 @@ def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt") -
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(root)
     elif fmt == "json":
-        writer.json(root)
+        writer.options(**JSON_OPTIONS).json(root)
     else:
         raise ValueError(f"unknown drop format {fmt!r}")
 

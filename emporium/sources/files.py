@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import re
 from collections.abc import Mapping, Sequence
 
@@ -18,22 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions.parsing import parse_decimal, parse_flag, parse_iso_timestamp
-
-
-def read_json(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Scan NDJSON under every ``dt=`` folder of ``root``; ``dt`` comes from the folder."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(root)
-
-
-def read_csv(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Scan headered CSV under every ``dt=`` folder; headers must match the schema's names."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(root)
+from emporium.sources.storage import exists, read_text
+
+# Options that make CSV drops round-trip: RFC 4180 quoting, white space kept,
+# multi-line values allowed.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Times in JSON drops keep their microseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def partition_values(df: DataFrame, partition_col: str = "dt") -> list[str]:
@@ -109,26 +106,22 @@ def scan_partition(df: DataFrame, value, partition_col: str = "dt") -> DataFrame
     return df.where(F.col(partition_col) == F.lit(value).cast("date"))
 
 
-def read_manifest(path: str) -> list[str]:
+def read_manifest(spark: SparkSession, path: str) -> list[str]:
     """File URLs listed in a manifest ``{"entries": [{"url": ..., "mandatory": bool}]}``."""
-    with open(path.replace("file:", ""), encoding="utf-8") as fh:
-        doc = json.load(fh)
-    return [e["url"] for e in doc["entries"]]
+    return [e["url"] for e in json.loads(read_text(spark, path))["entries"]]
 
 
-def load_manifest(
-    spark: SparkSession, manifest_path: str, schema: T.StructType | str, exists=os.path.exists
-) -> DataFrame:
+def load_manifest(spark: SparkSession, manifest_path: str, schema: T.StructType | str) -> DataFrame:
     """Read exactly the CSV files a manifest lists, each with one header line.
 
     A listed file that does not exist is an error; unlisted files are never
     read.  The file's folder supplies ``dt`` when it is a ``dt=`` folder.
     """
-    urls = read_manifest(manifest_path)
-    missing = [u for u in urls if not exists(u.replace("file:", ""))]
+    urls = read_manifest(spark, manifest_path)
+    missing = [u for u in urls if not exists(spark, u)]
     if missing:
         raise FileNotFoundError(f"manifest lists missing files: {missing}")
-    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(urls)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(urls)
     folder_dt = F.regexp_extract(F.col("_metadata.file_path"), r"/dt=(\d{4}-\d{2}-\d{2})/", 1)
     return df.withColumn("dt", F.nullif(folder_dt, F.lit("")).try_cast("date"))
 

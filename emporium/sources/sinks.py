@@ -47,10 +47,11 @@ def overwrite_partitions(
         .parquet(root)
     )
     if target_values:
-        present = {r[0] for r in df.select(partition_col).distinct().collect()}
+        # Targets are text as in folder names, while the column may be a date.
+        present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
         empty = df.limit(0).drop(partition_col)
         for v in target_values:
-            if v not in present:
+            if str(v) not in present:
                 empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{partition_col}={v}")
 
 
@@ -91,19 +92,3 @@ def save_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
-
-
-def land_raw(df: DataFrame, root: str, fmt: str, partition_col: str = "dt") -> None:
-    """Write a raw entity as daily drop folders ``<root>/<partition_col>=YYYY-MM-DD``.
-
-    ``fmt`` is ``csv`` (with a header line; NULL written as an unquoted empty
-    field so it reads back as NULL) or ``json`` (newline-delimited; NULL
-    fields are omitted).
-    """
-    out = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
-    if fmt == "csv":
-        out.option("header", True).option("escape", '"').option("nullValue", None).csv(root)
-    elif fmt == "json":
-        out.json(root)
-    else:
-        raise ValueError(f"unknown drop format {fmt!r}")

@@ -9,13 +9,13 @@ keeps raw text: no parsing, trimming or deduplication.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.schemas import BRONZE_COLUMNS, CLICKSTREAM_JSON
+from emporium.sources.storage import exists, read_text, write_text
 
 # Landed records carry the raw event fields; the audit fields are filled from
 # the file when a record does not carry them.
@@ -25,6 +25,9 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 
+AUDIT_FIELDS = ("source_file", "ingestion_timestamp")
+
+
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
     """A streaming frame over existing and newly arriving files under ``path`` (a folder or glob)."""
     return spark.readStream.schema(schema).format(fmt).load(path)
@@ -74,34 +77,21 @@ def read_bronze(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(target)
 
 
-def _load_schema(location: str) -> T.StructType:
-    path = f"{location.replace('file:', '')}/schema.json"
-    if not os.path.exists(path):
-        return T.StructType([])
-    with open(path, encoding="utf-8") as fh:
-        return T.StructType.fromJson(json.load(fh))
-
-
-def _save_schema(location: str, schema: T.StructType) -> None:
-    folder = location.replace("file:", "")
-    os.makedirs(folder, exist_ok=True)
-    tmp = f"{folder}/schema.json.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(schema.jsonValue(), fh)
-    os.replace(tmp, f"{folder}/schema.json")
+def _load_schema(spark: SparkSession, location: str) -> T.StructType:
+    path = f"{location}/schema.json"
+    return T.StructType.fromJson(json.loads(read_text(spark, path))) if exists(spark, path) else T.StructType([])
 
 
 def widen_schema(stored: T.StructType, seen: T.StructType, base: T.StructType = BRONZE_SCHEMA) -> T.StructType:
     """Add fields of ``seen`` that ``stored`` lacks; never drop or retype a stored field.
 
-    Known bronze fields keep their declared types; new fields are kept as text.
+    A first drop starts the schema with its own fields and the audit fields. Fields that ``base``
+    declares take its types; others are kept as text.
     """
-    out = list(stored.fields) if stored.fields else list(base.fields)
+    declared = {f.name: f for f in base.fields}
+    out = list(stored.fields) or [declared[name] for name in AUDIT_FIELDS if name in declared]
     names = {f.name for f in out}
-    for f in seen.fields:
-        if f.name not in names:
-            out.append(T.StructField(f.name, T.StringType()))
-            names.add(f.name)
+    out += [declared.get(f.name, T.StructField(f.name, T.StringType())) for f in seen.fields if f.name not in names]
     return T.StructType(out)
 
 
@@ -120,9 +110,9 @@ def ingest_evolving(
     stream then restarts from its checkpoint with the wider schema.  Returns
     the schema used.
     """
-    stored = _load_schema(schema_location)
+    stored = _load_schema(spark, schema_location)
     seen = spark.read.json(new_files).schema
     schema = widen_schema(stored, seen)
-    _save_schema(schema_location, schema)
+    write_text(spark, f"{schema_location}/schema.json", json.dumps(schema.jsonValue()))
     ingest_bronze(spark, landing, target, checkpoint, schema)
     return schema

@@ -13,7 +13,6 @@ output instead of adding to it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +23,20 @@ from emporium.operators.quality import DEFAULT_RULES, REFERENTIAL, UNIQUENESS, R
 from emporium.plans.curation import prepare
 from emporium.schemas import ENTITIES, ENTITY_FORMAT, ENTITY_SOURCE_SCHEMA
 from emporium.sources.sinks import write_split
+from emporium.sources.storage import exists
 
 DT_IN_PATH = r"/dt=(\d{4}-\d{2}-\d{2})/"
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    return os.path.exists(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
-
-
 def curated_so_far(spark: SparkSession, out: str, zone: str, entity: str, exclude_batch: int | None = None) -> DataFrame | None:
     """Rows an earlier batch wrote for an entity, or None before the first batch."""
     path = f"{out}/{zone}/{entity}"
-    if not _exists(path):
+    if not exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    # With the schema given, batches without a row of this kind are no obstacle.
+    source = T.StructType([*ENTITY_SOURCE_SCHEMA[entity].fields, T.StructField("dt", T.DateType())])
+    schema = prepare(spark.createDataFrame([], source), entity).schema
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != exclude_batch)
     return df
@@ -93,8 +91,8 @@ def curate_incremental(
     for e in ENTITIES:
         rs = rules_for_table(rules, e)
         folder = f"{landing.rstrip('/')}/{e}"
-        if not _exists(folder):
-            continue
+        if not exists(spark, folder):
+            raise FileNotFoundError(f"no landed files of {e!r}: {folder}")
         query = (
             _file_stream(spark, folder, e)
             .writeStream.foreachBatch(_curate_batch(spark, out, e, rs))
