@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -38,7 +39,7 @@ def is_held_out(doc_id: int, folds: int, fold: int) -> bool:
 
 
 class Words:
-    """The words of a block: its distinct words in order, and each token's place among them.
+    """The words of a block: its distinct words as they first occur, and each token's place among them.
 
     The place after the last word stands for the end of a text, which follows each document.
     """
@@ -48,13 +49,14 @@ class Words:
         ends = np.frombuffer(row["ends"], "i8").tolist()
         data = row["data"].translate(LOWER)
         docs = [data[a:b].split() for a, b in zip([0, *ends], ends, strict=False)]
-        self.words = sorted(set().union(*docs))
-        place = {w: i for i, w in enumerate(self.words)}
+        flat = list(chain.from_iterable(docs))
+        self.words = list(dict.fromkeys(flat))
+        place = dict(zip(self.words, range(len(self.words)), strict=True))
         self.stops = np.cumsum([len(d) + 1 for d in docs])
         self.tokens = np.full(self.stops[-1], len(self.words), "i4")
         inner = np.ones(len(self.tokens), bool)
         inner[self.stops - 1] = False
-        self.tokens[inner] = np.fromiter((place[w] for d in docs for w in d), "i4", int(inner.sum()))
+        self.tokens[inner] = np.fromiter(map(place.__getitem__, flat), "i4", len(flat))
         self.held_out = np.array([is_held_out(i, folds, fold) for i in self.ids.tolist()])
         self.sizes = np.diff(np.append(0, self.stops))
         self.training = np.repeat(~self.held_out, self.sizes)
