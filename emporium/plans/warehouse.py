@@ -38,7 +38,7 @@ def build_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, _, _ = star_schema(spark, data_dir)
     path = f"{new_run_dir(spark, 'fact')}/fact_order_items"
     write_partitioned(fact, path, ("dt",))
-    return spark.read.parquet(path).select(*fact.columns)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,15 @@ def ingest_bronze(
 
 
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
-    """Bronze as written by the streaming sink, old files read with NULL in newer columns."""
+    """Bronze as written by the streaming sink, old files read with NULL in newer columns.
+
+    Before the first event has arrived no file tells the schema, and the result is empty.
+    """
+    if not exists(spark, target):
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    known = spark.read.schema(BRONZE_SCHEMA).parquet(target)
+    if known.isEmpty():
+        return known
     return spark.read.option("mergeSchema", True).parquet(target)
 
 
