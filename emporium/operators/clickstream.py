@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.parsing import parse_iso_timestamp
+from emporium.functions.paths import landing_date_from_path
 from emporium.operators.clean import (
     add_audit_columns,
     conform,
@@ -228,3 +229,22 @@ def top_customers(silver: DataFrame, k: int = 20) -> DataFrame:
 
 def top_sessions(silver: DataFrame, k: int = 20) -> DataFrame:
     return top_by_events(silver, "session_id", "events_in_session", k)
+
+
+def replays_by_landing_date(bronze: DataFrame) -> DataFrame:
+    """Rows per landing date, and how many of them repeat an event that an earlier file already had.
+
+    Copies within a file are counted first, so the window over an event holds one row per file.
+    The earliest file, and the earliest other one, tell for each copy whether another came before.
+    """
+    event = ["session_id", "customer_id", "event_type", "event_ts", "page", "device"]
+    copies = bronze.groupBy(*event, "source_file", "ingestion_timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    same = Window.partitionBy(*event)
+    time, file = F.col("ingestion_timestamp"), F.col("source_file")
+    seen = copies.withColumn("_first", F.min(F.when(time.isNotNull(), F.struct(time.alias("ts"), file.alias("file")))).over(same))
+    other = ~file.eqNullSafe(F.col("_first.file"))
+    seen = seen.withColumn("_other", F.min(F.when(other, time)).over(same))
+    replayed = F.coalesce(time > F.when(other, F.col("_first.ts")).otherwise(F.col("_other")), F.lit(False))
+    return seen.groupBy(landing_date_from_path("source_file").alias("landing_date")).agg(
+        F.sum("_n").alias("total_records"), F.sum(F.when(replayed, F.col("_n")).otherwise(0)).alias("replayed_records")
+    )

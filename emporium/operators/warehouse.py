@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.config import sized_broadcast
@@ -192,3 +192,19 @@ def top_categories(items: DataFrame, products: DataFrame, k: int = 10) -> DataFr
         .orderBy(F.desc_nulls_last("total_line_total"), F.asc("category"))
         .limit(k)
     )
+
+
+def bought_together(items: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products found in most of its orders; ties go to the smaller id.
+
+    An order is first reduced to its distinct products, so its size is bounded by the catalogue,
+    and its pairs are made one at a time and counted before they are exchanged.
+    """
+    orders = items.where("order_id is not null and product_id is not null").groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("_all"))
+    firsts = orders.select("_all", F.posexplode("_all").alias("_at", "_first"))
+    pairs = firsts.select("_first", F.explode(F.slice("_all", F.col("_at") + 2, F.size("_all"))).alias("_second"))
+    counts = pairs.groupBy("_first", "_second").agg(F.count(F.lit(1)).alias("orders_together"))
+    both = F.array(*(F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion_id")) for a, b in (("_first", "_second"), ("_second", "_first"))))
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    ranked = counts.select(F.inline(both), "orders_together").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("product_id", "rank", "companion_id", "orders_together")

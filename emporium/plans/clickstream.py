@@ -261,6 +261,11 @@ def partner_share_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/daily_events").orderBy("event_date")
 
 
+def bronze_duplicate_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per landing date, and how many repeat an event of an earlier file."""
+    return ck.replays_by_landing_date(bronze(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the raw tables)
 # ---------------------------------------------------------------------------
@@ -403,3 +408,13 @@ FROM shop_clickstream GROUP BY page ORDER BY page_visits DESC, page NULLS LAST
 BRONZE_EVENT_TIME_RANGE_SQL = """
 SELECT min(event_ts COLLATE "binary") AS earliest_event, max(event_ts COLLATE "binary") AS latest_event FROM shop_clickstream
 """
+
+BRONZE_DUPLICATE_REPLAYS_SQL = r"""
+WITH b AS (SELECT *, row(session_id, customer_id, event_type, event_ts, page, device) AS event FROM shop_clickstream),
+f AS (SELECT DISTINCT event, source_file, ingestion_timestamp FROM b)
+SELECT TRY_CAST(NULLIF(regexp_extract(source_file, '(?:^|/)(\d{4}-\d{2}-\d{2})(?:/|$)', 1), '') AS DATE) AS landing_date,
+       count(*) AS total_records,
+       count(*) FILTER (WHERE EXISTS (FROM f WHERE f.event IS NOT DISTINCT FROM b.event
+           AND f.source_file IS DISTINCT FROM b.source_file AND f.ingestion_timestamp < b.ingestion_timestamp)) AS replayed_records
+FROM b GROUP BY landing_date
+"""

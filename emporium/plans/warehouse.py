@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from emporium.config import new_run_dir
 from emporium.operators import warehouse as wh
-from emporium.plans.curation import curated_frames
-from emporium.schemas import SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
+from emporium.plans.curation import curate, curated_frames, prepare
+from emporium.operators.quality import ROW_ID
+from emporium.schemas import ENTITIES, MONEY, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
 from emporium.functions.parsing import parse_iso_timestamp
 from emporium.sources.sinks import save_table, write_partitioned
 from emporium.sources.tables import read_entities, read_table
@@ -111,6 +112,48 @@ def items_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.enrich(items, products, "product_id", ["category"])
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products most often bought in the same orders as each product."""
+    items = curated_frames(read_entities(spark, data_dir), entities=("products", "order_items"))["order_items"]
+    return wh.bought_together(items, k)
+
+
+class RevenueMismatch(RuntimeError):
+    """The daily summary and the fact of one run disagree on revenue."""
+
+
+def run_retail_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly batch: curate all drops, build the star schema and the daily summary, publish.
+
+    Each step reads what the step before has stored, so all tables rest on the same curated rows. The
+    run's ``published`` table lists its tables with their rows and revenue; readers take a run
+    without it as unfinished. It is written last, and only if fact and summary have the same revenue.
+    """
+    out, raw = new_run_dir(spark, "retail-warehouse"), read_entities(spark, data_dir)
+    curate(spark, raw, out)
+    tables = {e: spark.read.schema(prepare(raw[e], e).drop(ROW_ID).schema).parquet(f"{out}/curated/{e}") for e in ENTITIES}
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        save_table(df, f"{out}/{name}")
+        tables[name] = spark.read.schema(df.schema).parquet(f"{out}/{name}")
+        return tables[name]
+
+    stored("dim_customer", wh.build_dim_customer(tables["customers"]))
+    products = stored("dim_product", wh.build_dim_product(tables["products"]))
+    fact = stored("fact_orders_items", wh.build_fact(tables["order_items"], tables["orders"]))
+    stored("daily_revenue_by_category", wh.daily_revenue_by_category(fact, products))
+    amounts = {"order_items": "line_total", "fact_orders_items": "amount", "daily_revenue_by_category": "total_revenue"}
+    report = []
+    for name, df in tables.items():
+        revenue = F.coalesce(F.sum(wh.money(amounts[name])), F.lit(0)) if name in amounts else F.lit(None)
+        report.append((name, *df.agg(F.count(F.lit(1)), revenue.cast(MONEY)).first()))
+    totals = {name: revenue for name, _, revenue in report}
+    if totals["fact_orders_items"] != totals["daily_revenue_by_category"]:
+        raise RevenueMismatch(f"not published: {totals}")
+    save_table(spark.createDataFrame(report, "table_name string, total_records bigint, total_revenue decimal(18,2)"), f"{out}/published")
+    return spark.read.parquet(f"{out}/published")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the raw tables)
 # ---------------------------------------------------------------------------
@@ -184,3 +227,10 @@ FROM shop_order_items i JOIN p ON i.product_id = p.product_id
 WHERE p.category IS NOT NULL
 GROUP BY p.category ORDER BY total_line_total DESC NULLS LAST, p.category LIMIT 10
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR_SCHEMA_SQL + """, b AS (SELECT DISTINCT order_id, product_id FROM i WHERE order_id IS NOT NULL)
+SELECT x.product_id, CAST(row_number() OVER (PARTITION BY x.product_id ORDER BY count(*) DESC, y.product_id) AS INT) AS rank,
+       y.product_id AS companion_id, count(*) AS orders_together
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id
+GROUP BY x.product_id, y.product_id QUALIFY rank <= 10
+"""

@@ -76,10 +76,23 @@ def _curate_batch(spark: SparkSession, out: str, entity: str, rules: Sequence[Ru
             f"{out}/curated/{entity}/batch={batch_id}",
             f"{out}/quarantine/{entity}/batch={batch_id}",
         )
+        _record_metrics(spark, out, entity, batch_id)
 
     return run
 
 
+def _record_metrics(spark: SparkSession, out: str, entity: str, batch_id: int) -> None:
+    """Store what a batch curated per landing date; a replayed batch replaces its own rows."""
+    zones = [
+        curated_so_far(spark, out, zone, entity).where(F.col("batch") == batch_id).select("dt", F.lit(zone == "curated").alias("_valid"))
+        for zone in ("curated", "quarantine")
+    ]
+    counts = zones[0].unionByName(zones[1]).groupBy("dt").agg(
+        F.count_if("_valid").alias("valid_rows"), F.count_if(~F.col("_valid")).alias("quarantined_rows")
+    )
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{out}/metrics/table_name={entity}/batch={batch_id}")
+
+
 def curate_incremental(
     spark: SparkSession,
     landing: str,
@@ -130,3 +143,11 @@ def incremental_counts(spark: SparkSession, out: str) -> DataFrame:
     for p in parts[1:]:
         out_df = out_df.unionByName(p)
     return out_df
+
+
+def quality_trend(spark: SparkSession, out: str) -> DataFrame:
+    """Quality score per table and landing date, from the metrics that the runs have stored."""
+    stored = spark.read.schema("dt date, valid_rows bigint, quarantined_rows bigint, table_name string, batch bigint").parquet(f"{out}/metrics")
+    totals = stored.groupBy("table_name", "dt").agg(F.sum("valid_rows").alias("valid_rows"), F.sum("quarantined_rows").alias("quarantined_rows"))
+    score = 100.0 * F.col("valid_rows") / (F.col("valid_rows") + F.col("quarantined_rows"))
+    return totals.withColumn("quality_score", score).orderBy("table_name", "dt")

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_bag, duck_rows, rows_of
 from emporium.plans import clickstream as ck
 from emporium.plans import curation as cu
+from emporium.plans import customers as cs
 from emporium.plans import profiling as pf
 from emporium.plans import warehouse as wh
 
@@ -42,6 +43,11 @@ CASES = {
     "bronze_event_type_counts": (ck.bronze_event_type_counts, ck.BRONZE_EVENT_TYPE_COUNTS_SQL, False),
     "bronze_page_counts": (ck.bronze_page_counts, ck.BRONZE_PAGE_COUNTS_SQL, False),
     "bronze_event_time_range": (ck.bronze_event_time_range, ck.BRONZE_EVENT_TIME_RANGE_SQL, False),
+    "bronze_duplicate_replays": (ck.bronze_duplicate_replays, ck.BRONZE_DUPLICATE_REPLAYS_SQL, False),
+    "products_bought_together": (wh.products_bought_together, wh.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "build_customer_history": (cs.build_customer_history, cs.CUSTOMER_HISTORY_SQL, False),
+    "customer_segments": (cs.customer_segments, cs.CUSTOMER_SEGMENTS_SQL, False),
+    "link_orders_to_sessions": (cs.link_orders_to_sessions, cs.ORDERS_WITH_SESSIONS_SQL, False),
     "table_row_counts": (pf.table_row_counts, pf.TABLE_ROW_COUNTS_SQL, False),
     "duplicate_row_count": (pf.duplicate_row_count, pf.DUPLICATE_ROW_COUNT_SQL, False),
     "invalid_item_counts": (pf.invalid_item_counts, pf.INVALID_ITEM_COUNTS_SQL, False),
