@@ -154,10 +154,13 @@ def least_owners(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owner
 class Block:
     """The stretches of a block of documents, sorted by bucket, and which of them are equal."""
 
-    def __init__(self, ids: bytes, ends: bytes, data: bytes, length: int, buckets: int) -> None:
-        self.ids, self.ends, self.raw, self.length = np.frombuffer(ids, "i8"), np.frombuffer(ends, "i8"), data, length
-        self.data = np.frombuffer(data, "u1")
-        start, count, minimizer = stretches(self.data, self.ends, length)
+    def __init__(self, row: dict, length: int) -> None:
+        self.ids, self.ends, self.raw, self.length = np.frombuffer(row["ids"], "i8"), np.frombuffer(row["ends"], "i8"), row["data"], length
+        self.data = np.frombuffer(self.raw, "u1")
+
+    def find(self, buckets: int) -> None:
+        """Find all stretches."""
+        start, count, minimizer = stretches(self.data, self.ends, self.length)
         bucket = (minimizer % np.uint64(buckets)).astype("i8")
         order = np.lexsort((minimizer, bucket))
         self.start, self.count, self.bucket = start[order], count[order], bucket[order]
@@ -173,14 +176,18 @@ class Block:
         for bucket, some in self.by_bucket(self.bucket):
             yield bucket, np.unique(self.short[some]).tobytes()
 
-    def choose(self, shared: dict[int, bytes]) -> None:
-        """Keep stretches whose minimizer another block has too, or that repeats in this one."""
+    def choose(self, shared: dict[int, bytes]) -> bytes:
+        """The stretches whose minimizer another block has too, or that repeats in this one."""
         same = (self.short[1:] == self.short[:-1]) & (self.bucket[1:] == self.bucket[:-1])
         kept = np.append(False, same) | np.append(same, False) if len(self.short) else np.zeros(0, bool)
         for bucket, some in self.by_bucket(self.bucket):
             if bucket in shared:
                 kept[some] |= np.isin(self.short[some], np.frombuffer(shared[bucket], "u4"))
-        self.start, self.count, self.bucket = self.start[kept], self.count[kept], self.bucket[kept]
+        return np.stack([self.start[kept], self.count[kept], self.bucket[kept]]).astype("i4").tobytes()
+
+    def take(self, chosen: bytes) -> None:
+        """Keep the chosen stretches and number their distinct texts."""
+        self.start, self.count, self.bucket = np.frombuffer(chosen, "i4").reshape(3, -1).astype("i8")
         self.doc = self.ids[np.searchsorted(self.ends, self.start, "right")]
         stop = (self.start + self.count + self.length - 1).tolist()
         seen: dict[tuple[int, bytes], int] = {}
@@ -266,27 +273,34 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # Each bucket gets the stretches of about two megabytes of text.
     buckets = int((blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0) // (2 << 20)) + 1
 
-    def opened(row: dict) -> Block:
-        return Block(row["ids"], row["ends"], row["data"], length, buckets)
+    def searched(row: dict) -> Block:
+        block = Block(row, length)
+        block.find(buckets)
+        return block
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            found = list(opened(row).hashes())
+            found = list(searched(row).hashes())
             yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(found), pa.int64()), "bucket": pa.array([b for b, _ in found], pa.int64()), "hashes": pa.array([h for _, h in found], pa.binary())})
 
-    def chosen(row: dict) -> Block:
-        block = opened(row)
-        block.choose({x["bucket"]: x["hashes"] for x in row["shared"] or ()})
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            chosen = searched(row).choose({x["bucket"]: x["hashes"] for x in row["shared"] or ()})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "chosen": [chosen]})
+
+    def reopened(row: dict) -> Block:
+        block = Block(row, length)
+        block.take(row["chosen"])
         return block
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            for bucket, base, lengths, owners, data in chosen(row).sent():
+            for bucket, base, lengths, owners, data in reopened(row).sent():
                 yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "bucket": pa.array([bucket], pa.int64()), "base": pa.array([base], pa.int64()), "lengths": [lengths], "owners": [owners], "data": [data]})
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            block = chosen(row)
+            block = reopened(row)
             gone = block.covered(row["runs"] or [])
             starts = np.append(0, block.ends[:-1])
             total = np.append(0, np.cumsum(gone))
@@ -302,9 +316,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     shared = store(shared_hashes(blocks.mapInArrow(hashes, "block long, bucket long, hashes binary")), "shared-hashes")
     shared = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("shared"))
-    sent = join_blocks(blocks, shared).mapInArrow(texts, "block long, bucket long, base long, lengths binary, owners binary, data binary")
+    chosen = store(join_blocks(blocks, shared).mapInArrow(choose, "block long, chosen binary"), "repeated-stretches")
+    sent = join_blocks(blocks, chosen).mapInArrow(texts, "block long, bucket long, base long, lengths binary, owners binary, data binary")
     runs = store(earlier_owners(sent, length), "repeats").groupBy("block").agg(F.collect_list("runs").alias("runs"))
-    return join_blocks(blocks, shared, runs).mapInArrow(cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return join_blocks(blocks, chosen, runs).mapInArrow(cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
