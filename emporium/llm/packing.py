@@ -22,39 +22,71 @@ from pyspark.sql import functions as F
 from emporium.llm.tables import store, text_slices
 
 MAX_CACHED_WORDS, BREAK = 700_000, "\x01"
+MARKS = ".,!?;:"
+LATIN_END = "\u0250"
+"""Marks that may follow a word, and the end of the letters that Unicode normalization leaves alone."""
 
 
 class WordTokenizer:
     """Token ids of texts, by way of their words.
 
-    The tokenizer must drop white space and never join what white space separates. Words
-    then keep their ids wherever they stand, so each distinct word is tokenized once.
+    The tokenizer must lower-case, never join what white space parts, tokenize each run of
+    letters by itself and mark its last token with a suffix. Words then keep their ids wherever
+    they stand, so each distinct word is tokenized once. A Latin word with marks behind it is
+    put together from both; its letters need the tokenizer's model, but not its text rules.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         (self.break_id,) = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*words)
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        self.learn(set().union(*words).difference(self.known))
+            self.known = {"": b""} | {word: self.known[word] for word in distinct.intersection(self.known)}
+        self.learn(distinct.difference(self.known))
         return [b"".join(map(self.known.__getitem__, each)) for each in words]
 
     def learn(self, new: set[str]) -> None:
-        """Tokenize words, all in one call: a word of a single token parts them."""
-        plain = [word for word in new if BREAK not in word]
-        ids = np.array(self.tokenizer.encode(f" {BREAK} ".join(["", *plain, ""]), add_special_tokens=False).ids, "<u4")
+        """Tokenize words: Latin ones by their letters and marks, the others as they are."""
+        parts, other = [], set()
+        for word in new:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END) and (lower := letters.lower()).isalpha():
+                parts.append((word, lower, word[len(letters) :]))
+            else:
+                other.add(word)
+        self.learn_letters(list({lower for _, lower, _ in parts}.difference(self.known)))
+        self.learn_others(other.union(marks for _, _, marks in parts).difference(self.known))
+        for word, lower, marks in parts:
+            self.known[word] = self.known[lower] + self.known[marks]
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Tokenize lower-case words of letters, all in one call: their last tokens part them."""
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts, data = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist(), ids.tobytes()
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts, strict=False))
+
+    def learn_others(self, words: set[str]) -> None:
+        """Tokenize any words, all in one call: a word of a single token parts them."""
+        plain = [word for word in words if BREAK not in word]
+        text = f" {BREAK} ".join(["", *plain, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         cuts, data = np.flatnonzero(ids == self.break_id).tolist(), ids.tobytes()
         for word, a, b in zip(plain, cuts, cuts[1:], strict=False):
             self.known[word] = data[4 * a + 4 : 4 * b]
-        for word in new.difference(plain):
+        for word in words.difference(plain):
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -10,8 +10,8 @@ import pytest
 from emporium.llm.packing import WordTokenizer, pack
 from emporium.llm.piece_coding import PieceCoder, decode_pieces, encode_pieces
 
-# Made-up texts: accents, runs of spaces, control characters, marks and a long word.
-TEXTS = ["Don't stop, it's 42 o'clock.\n\nÉtude  naïve ΣΑΣ", "", None, " a \x01b\x01 \t ▁x▁  ", "x" * 5_000, "中文 🙂 e\u0301", "same", "same"]
+# Made-up texts: accents, runs of spaces, control characters, marks, letters that change with case or normalization, and a long word.
+TEXTS = ["Don't stop, it's 42 o'clock.\n\nÉtude  naïve ΣΑΣ", "", None, " a \x01b\x01 \t ▁x▁  ", "x" * 5_000, "中文 🙂 e\u0301", "same", "same", "ǅ., İ. É. J\u030c. \ufb1d. ... *., x'S. 2². ŉ., ß, a\x01, Q;\u0301 \u212a."]
 
 
 @pytest.fixture(scope="module")
