@@ -36,7 +36,6 @@ def work_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs"
         )
     root = tempfile.mkdtemp(prefix="emporium-work-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
