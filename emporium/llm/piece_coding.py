@@ -50,7 +50,7 @@ class PieceCoder:
         for piece, i, score in plain:
             self.pieces.add_word(piece, (len(piece), -math.log1p(-score) if ranks else score, i))
         self.pieces.make_automaton()
-        self.letters = {piece for piece, _, _ in plain if len(piece) == 1}
+        self.letters = {piece for piece, _, _ in plain if len(piece) == 1} - {MARK, " "}
         self.known: dict[str, bytes] = {}
 
     def best(self, run: str) -> list[int]:
@@ -68,10 +68,12 @@ class PieceCoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a word and the space before it; further spaces may lead the word."""
+        if self.letters.issuperset(word):
+            return np.array(self.best(MARK + word), "<i4").tobytes()
         body = word.lstrip(" ")
         marked = [(MARK, True)] * (len(word) - len(body) + 1)
         ids: list[int] = []
-        for known, run in groupby(marked + [(c, c in self.letters and c != MARK) for c in body], key=lambda x: x[1]):
+        for known, run in groupby(marked + [(c, c in self.letters) for c in body], key=lambda x: x[1]):
             text = "".join(c for c, _ in run)
             ids += self.best(text) if known else [self.byte_ids[b] for b in text.encode()]
         return np.array(ids, "<i4").tobytes()
