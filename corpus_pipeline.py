@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from emporium.llm import packing, quality_rules, simhash, suffix_dedup
 from emporium.llm.jobs import tokenizer_file
-from emporium.llm.tables import read_documents, store
+from emporium.llm.tables import number_rows, read_documents, store
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``number``, unique to each row, that follows ``doc_id``; rows without one come last.
+
+    Repeated rows share their ``doc_id``, and some have none, so only the number tells rows apart.
+    """
+    rows = docs.withColumn("_made", F.monotonically_increasing_id())
+    return number_rows(rows, [F.col("doc_id").asc_nulls_last(), F.col("_made")], "numbered").drop("_made")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,21 +32,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group: the first by ``doc_id``."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(first, "number", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier one has; those left empty go.
 
+    Rows are told apart by their number, so a repeated row loses its text to the first.
     A character that a cut splits goes with the removed passage.
     """
-    kept = suffix_dedup.remove_repeats(docs, 50).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), F.col("kept").cast("string").alias("loose"))
+    rows = numbered(docs)
+    cut = suffix_dedup.remove_repeats(rows.select(F.col("number").alias("doc_id"), "text"), 50)
+    kept = cut.select(F.col("doc_id").alias("number"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), F.col("kept").cast("string").alias("loose"))
     text = F.coalesce("whole", F.replace(F.make_valid_utf8("loose"), F.lit("�"), F.lit("")))
-    cleaned = kept.select("doc_id", text.alias("text")).where(F.col("text").rlike("\\S"))
-    rest = docs.drop("text", "n_chars")
-    return cleaned.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = kept.select("number", text.alias("text")).where(F.col("text").rlike("\\S"))
+    rest = rows.drop("text", "n_chars")
+    return cleaned.join(rest, "number").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.config import work_root
@@ -29,7 +29,7 @@ def read_documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select(*columns or "*")
 
 
-def number_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Store ``df`` with ``number``: its gapless position, from 0, in the given order.
 
     Two passes: rows are dealt out by range and numbered within their partition, then each
