@@ -32,22 +32,60 @@ ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 CONTAINER = "/(article|main|section|div|td|body)(\\.[^/]*)?$"
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
-"""Elements, and words of class, id or role, that mark what isn't part of an article."""
+"""Elements, and words of class, id or role, that hint at what isn't part of an article."""
+WORD_ENDS = re.compile(r"[_-]+")
+ABOUT_OTHERS = {"has", "no", "with", "without"}
+"""First words of names such as ``has-sidebar``, which tell of another element."""
+LEAST_ARTICLE = 200
+"""Next to text without hints, an element needs so many characters to overrule its hint."""
 
 
 class Element:
-    """An open element: its path, and whether it or one around it stands beside the article."""
+    """An open element: its path, the innermost element from it outwards that has a hint, and the next one."""
 
-    __slots__ = ("tag", "path", "aside", "link")
+    __slots__ = ("tag", "path", "link", "hinted", "outer", "headed")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         names = " ".join(sorted({w for m in NAMES.findall(attributes) for w in "".join(m).lower().split()})) if attributes else ""
         own = f"{tag}.{names}" if names else tag
         self.tag, self.path = tag, f"{parent.path}/{own}" if parent else own
         self.link = tag == "a" or bool(parent and parent.link)
-        named = ASIDE_NAMES.intersection(re.split(r"[\s_-]+", names)) and tag not in ("body", "html", "article", "main")
-        heading = tag == "header" and "/article" not in self.path and "/main" not in self.path
-        self.aside = tag in ASIDE or bool(named) or heading or bool(parent and parent.aside)
+        named = tag not in ("body", "html", "article", "main") and any(ASIDE_NAMES.intersection(w) and w[0] not in ABOUT_OTHERS for w in map(WORD_ENDS.split, names.split()))
+        header = tag == "header" and "/article" not in self.path and "/main" not in self.path
+        self.outer = parent.hinted if parent else None
+        self.hinted = self if tag in ASIDE or named or header else self.outer
+        self.headed = False
+        if tag == "h1" and self.hinted and self.hinted.tag == "header":
+            self.hinted.headed = True
+
+
+def beside_article(blocks: list[tuple[Element, str]]) -> list[bool]:
+    """For each block, whether hints place it beside the article.
+
+    A hint does not count for elements of one path that hold most of the page's text outside links,
+    nor for a header with the headline.
+    """
+    chars: dict[str, int] = defaultdict(int)
+    total, least = 0, 0
+    for element, text in blocks:
+        if not element.link:
+            total += len(text)
+            around = element.hinted
+            if not around:
+                least = LEAST_ARTICLE
+            while around:
+                chars[around.path] += len(text)
+                around = around.outer
+
+    def is_beside(element: Element) -> bool:
+        around = element.hinted
+        while around:
+            if not around.headed and (chars[around.path] < least or 2 * chars[around.path] <= total):
+                return True
+            around = around.outer
+        return False
+
+    return [is_beside(element) for element, _ in blocks]
 
 
 def parse(page: str) -> tuple[list[str], list[tuple[Element, str]]]:
@@ -123,8 +161,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                     own = sums[host, path]
                     own[1] += 1
                     own[3] += place
-                for element, text in blocks:
-                    if not element.aside and not element.link:
+                for (element, text), beside in zip(blocks, beside_article(blocks), strict=True):
+                    if not beside and not element.link:
                         path = element.path
                         while "/" in path:
                             if (host, path) in sums:
@@ -162,7 +200,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The article of every page (``page_id``, ``url``, ``html``) as plain text.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks stand in page order, one to a line.
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out. A page
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out, unless
+    what is named so holds most of the page's text. A page
     without its host's slot, or of a host without one, gives all blocks outside such parts. A
     NULL or empty page has an empty text. Pages without a host are taken as one host; repeated
     rows come out as often as they come in.
@@ -175,7 +214,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in text_slices(batches, "html"):
             texts = []
             for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True):
-                blocks = [(e.path, t) for e, t in parse(page or "")[1] if not e.aside]
+                found = parse(page or "")[1]
+                blocks = [(e.path, t) for (e, t), beside in zip(found, beside_article(found), strict=True) if not beside]
                 inside = [t for path, t in blocks if slot and f"{path}/".startswith(f"{slot}/")]
                 texts.append("\n".join(inside or [t for _, t in blocks]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])

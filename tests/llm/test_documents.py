@@ -129,6 +129,20 @@ def test_pages(spark):
     assert rows == {**{i: f"Tést\nFirst {i} line\nSec ond <b>" for i in range(3)}, 7: "", 8: "plain text", 9: ""}
 
 
+def extracted(spark, *bodies: str) -> list[str]:
+    """The texts of pages of one host."""
+    pages = [(i, f"http://h.net/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    rows = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(rows, key=lambda r: r["page_id"])]
+
+
+@pytest.mark.parametrize("opened", ['<div class="page has-sidebar">', '<div id="content" class="no-sidebar">', '<div class="social-widget">', "<form>"])
+def test_names_do_not_remove_the_article(spark, opened):
+    story = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(2)]
+    bodies = [f'{opened}<p>{s}</p><div class="sidebar">Side {i}</div></div><footer>Foot {i}</footer>' for i, s in enumerate(story)]
+    assert extracted(spark, *bodies) == story
+
+
 def test_scores(spark):
     first, second = made_texts(6, 2, 400)
     pick = random.Random(7)
