@@ -1,22 +1,25 @@
 """Extract the main text of web pages by deducing each host's page template.
 
-A page is read as tokens: its elements, told apart by their path of tags and classes. Tokens
-that occur equally often on every page of a host share an occurrence vector and form an
-equivalence class. The class found once on each page is the template's frame; classes that
-repeat nest inside its elements. What the frame encloses are slots, and the slot with most text
-outside links holds the article. Vectors are compared by a random projection that adds up
-over pages, so a host of any size is summed in parts and never gathered.
+A page is read as tokens: its elements, told apart by their path of tags and classes, and its
+blocks of text, told apart by their path and what they say. Tokens that occur equally often on
+every page share an occurrence vector and form an equivalence class. The class found once on
+each page is the template's frame; classes that repeat nest inside its elements. Text that
+comes with each element of a class belongs to the template, and what remains are the slots:
+all of them make up the article, but for those whose names say that they stand beside it.
+Vectors are compared by a random projection that adds up over pages, so a host of any size is
+summed in parts and never gathered.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,6 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 """Elements that an opening tag closes although their own end tag is missing."""
-CONTAINER = "/(article|main|section|div|td|body)(\\.[^/]*)?$"
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
 """Elements, and words of class, id or role, that hint at what isn't part of an article."""
@@ -59,6 +61,11 @@ class Element:
             self.hinted.headed = True
 
 
+def text_key(path: str, text: str) -> int:
+    """A 64-bit hash of a text and its place."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
+
+
 def beside_article(blocks: list[tuple[Element, str]]) -> list[bool]:
     """For each block, whether hints place it beside the article.
 
@@ -147,79 +154,71 @@ def block_of(held: list[tuple[Element, str]]) -> Element:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """For each ``host`` and element ``path``: pages, occurrences, text length and vector."""
+    """For each ``host``, element ``path`` and ``text`` (NULL for the element itself): pages, occurrences and vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+            sums: dict[tuple[str, str, int | None], list[int]] = defaultdict(lambda: [0, 0, 0])
             for i, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
                 paths, blocks = parse(page or "")
                 place = crc32(str(i).encode()) | 1
-                for path in set(paths):
-                    sums[host, path][0] += 1
-                for path in paths:
-                    own = sums[host, path]
-                    own[1] += 1
-                    own[3] += place
-                for (element, text), beside in zip(blocks, beside_article(blocks), strict=True):
-                    if not beside and not element.link:
-                        path = element.path
-                        while "/" in path:
-                            if (host, path) in sums:
-                                sums[host, path][2] += len(text)
-                            path = path.rpartition("/")[0]
-            keys, values = list(sums), list(sums.values())
-            columns = [[k[0] for k in keys], [k[1] for k in keys], *([v[n] for v in values] for n in range(4))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 4, strict=True)], ["host", "path", "pages", "n", "chars", "vector"])
-
-    parts = pages.mapInArrow(run, "host string, path string, pages long, n long, chars long, vector long")
-    return parts.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "n", "chars", "vector")))
-
-
-def article_slots(tokens: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """For each ``host``, the ``slot``: the path of the frame's element that holds the article.
-
-    The frame is the equivalence class of tokens found once on every page, which is the class of
-    the page's body. An element counts if it holds ``min_share`` of the host's text outside links
-    and asides; the innermost such element is the slot.
+                tokens = Counter((host, path, None) for path in ["page", *paths])
+                for token, n in tokens.items():
+                    own = sums[token]
+                    own[0] += 1
+                    own[1] += n
+                    own[2] += n * place
+            columns = [*zip(*sums, strict=True), *zip(*sums.values(), strict=True)] if sums else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 4, strict=True)], ["host", "path", "text", "pages", "n", "vector"])
+
+    parts = pages.mapInArrow(run, "host string, path string, text long, pages long, n long, vector long")
+    return parts.groupBy("host", "path", "text").agg(*(F.sum(c).alias(c) for c in ("pages", "n", "vector")))
+
+
+def template_texts(tokens: DataFrame, min_pages: int = 4) -> DataFrame:
+    """For each ``host``, the ``fixed`` texts of its template, as sorted keys.
+
+    A text is the template's if it comes equally often with every element of a path around it, on
+    at least ``min_pages`` pages and half of the host's.
     """
-    classes = tokens.groupBy("host", "vector", "n").agg(F.collect_set("path").alias("paths"), F.max("pages").alias("pages"), F.max("chars").alias("chars"))
-    # Of a host's classes with one occurrence on each page, the widest is the frame.
-    once = classes.where("n = pages")
-    frame = once.groupBy("host").agg(F.max_by("paths", F.struct("pages", F.size("paths"), "vector")).alias("frame"))
-    most = tokens.groupBy("host").agg(F.max("chars").alias("most"))
-    framed = tokens.join(frame, "host").join(most, "host").where(F.array_contains("frame", F.col("path")) & F.col("path").rlike(CONTAINER))
-    inside = framed.where((F.col("chars") > 0) & (F.col("chars") >= min_share * F.col("most")))
-    slots = inside.groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "chars", "path")).alias("slot"))
-    # Where the page itself names its article, the slot is all of it, with its heading.
-    named = F.regexp_extract("slot", "^.*?/(article|main)(\\.[^/]*)?(?=/|$)", 0)
-    return slots.select("host", F.when(named != "", named).otherwise(F.col("slot")).alias("slot"))
+    whole = tokens.where((F.col("path") == "page") & F.col("text").isNull() & (F.col("pages") >= min_pages)).select("host", F.col("pages").alias("all_pages"))
+    common = tokens.where(F.col("pages") >= min_pages).join(whole, "host").where("2 * pages >= all_pages")
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))
+    texts = common.where("text IS NOT NULL").select("host", "text", "pages", F.col("n").alias("times"), F.col("vector").alias("sum"), F.explode(around).alias("path"))
+    elements = common.where("text IS NULL").select("host", "path", "pages", "n", "vector")
+    nested = texts.join(elements, ["host", "path", "pages"]).where("times % n = 0 AND sum = vector * (times DIV n)")
+    return nested.groupBy("host").agg(F.array_sort(F.collect_set("text")).alias("fixed"))
+
+
+def article(page: str, fixed: set[int]) -> str:
+    """The blocks of a page that are neither the template's nor beside the article, one to a line."""
+    blocks = parse(page)[1]
+    own = [(e, t) for e, t in blocks if text_key(e.path, t) not in fixed] if fixed else blocks
+    # Where nearly all text is on every page, the pages are copies of one article.
+    if 10 * sum(len(t) for _, t in own) < sum(len(t) for (_, t), beside in zip(blocks, beside_article(blocks), strict=True) if not beside):
+        own = blocks
+    return "\n".join(t for (_, t), beside in zip(own, beside_article(own), strict=True) if not beside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The article of every page (``page_id``, ``url``, ``html``) as plain text.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks stand in page order, one to a line.
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out, unless
-    what is named so holds most of the page's text. A page
-    without its host's slot, or of a host without one, gives all blocks outside such parts. A
-    NULL or empty page has an empty text. Pages without a host are taken as one host; repeated
-    rows come out as often as they come in.
+    Text that the template of a host repeats is left out, and so are menus, headers, footers,
+    sidebars, notices, adverts, forms and comments, unless what is named so holds most of the
+    page's text. A NULL or empty page has an empty text. Pages without a host are taken as one
+    host; repeated rows come out as often as they come in.
     """
     host, _ = url_parts("url")
     own = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = store(article_slots(store(page_tokens(own), "page-tokens")), "slots")
+    fixed = store(template_texts(store(page_tokens(own), "page-tokens")), "template-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            texts = []
-            for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True):
-                found = parse(page or "")[1]
-                blocks = [(e.path, t) for (e, t), beside in zip(found, beside_article(found), strict=True) if not beside]
-                inside = [t for path, t in blocks if slot and f"{path}/".startswith(f"{slot}/")]
-                texts.append("\n".join(inside or [t for _, t in blocks]))
+            texts = [article(page or "", set(keys or ())) for page, keys in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     ids = pages.schema["page_id"].dataType.simpleString()
-    found = own.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(run, f"page_id {ids}, url string, text string")
+    found = own.join(fixed, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(run, f"page_id {ids}, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))

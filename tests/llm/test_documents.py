@@ -143,6 +143,12 @@ def test_names_do_not_remove_the_article(spark, opened):
     assert extracted(spark, *bodies) == story
 
 
+def test_all_slots_stay_in_page_order(spark):
+    stories = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(4)]
+    bodies = [f"<div class=post><h1>Head {i}</h1><div class=lead>Lead {i}</div><div class=body><p>{s}</p></div></div>" for i, s in enumerate(stories)]
+    assert extracted(spark, *bodies) == [f"Head {i}\nLead {i}\n{s}" for i, s in enumerate(stories)]
+
+
 def test_scores(spark):
     first, second = made_texts(6, 2, 400)
     pick = random.Random(7)
