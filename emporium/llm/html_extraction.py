@@ -163,6 +163,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 paths, blocks = parse(page or "")
                 place = crc32(str(i).encode()) | 1
                 tokens = Counter((host, path, None) for path in ["page", *paths])
+                tokens.update((host, e.path, text_key(e.path, t)) for e, t in blocks)
                 for token, n in tokens.items():
                     own = sums[token]
                     own[0] += 1

@@ -149,6 +149,14 @@ def test_all_slots_stay_in_page_order(spark):
     assert extracted(spark, *bodies) == [f"Head {i}\nLead {i}\n{s}" for i, s in enumerate(stories)]
 
 
+def test_repeated_text_is_the_template(spark):
+    stories = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(4)]
+    toc = "<div class=toc>On this site<ul><li>First<li>Second</ul></div>"
+    bodies = [f"<main>{toc}<p>{s}</p>{'<div class=box><i>Read more</i><p>Box</div>' * (i + 1)}<p>End {i}</p></main>" for i, s in enumerate(stories)]
+    assert extracted(spark, *bodies) == [f"{s}\nEnd {i}" for i, s in enumerate(stories)]
+    assert extracted(spark, *bodies[:1] * 4) == [f"On this site\nFirst\nSecond\n{stories[0]}\nRead more\nBox\nEnd 0"] * 4
+
+
 def test_scores(spark):
     first, second = made_texts(6, 2, 400)
     pick = random.Random(7)
