@@ -4,7 +4,9 @@ Every 50-byte string is filed under its minimizer: the least hash of the shorter
 Equal strings have equal minimizers, so neighbouring strings that share one travel together as
 one stretch of text. A first exchange of hashes finds the minimizers that occur more than once;
 only their stretches are sent on, each block of documents sending equal stretches once. Where
-stretches with the same minimizers meet, a suffix array brings equal strings side by side:
+stretches with the same minimizers meet, a suffix array brings equal strings side by side. Many
+different stretches may share one minimizer, as those around a common phrase do. They are taken
+apart into their strings, which are dealt out by their own hashes:
 
 1. Suffixes smaller than their successors are sorted directly.
 2. The rest are induced: buckets of first bytes are scanned in order, and each suffix puts the
@@ -29,6 +31,8 @@ from emporium.llm.tables import store
 GRAM = 24
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 """Bytes hashed for a minimizer, and odd numbers that spread the hashes."""
+BUCKET_BYTES, CROWDED_BYTES = 2 << 20, 12 << 20
+"""Text that a bucket is meant for, and the size of its distinct stretches from which it is split."""
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -44,6 +48,11 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(32))) * np.uint64(MULTIPLIERS[0])
 
 
+def hashes_at(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of the ``GRAM`` bytes from some places."""
+    return gram_hashes(sliding_window_view(data, GRAM)[starts].reshape(-1))[::GRAM] if len(starts) else np.zeros(0, "u8")
+
+
 def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring ``length``-byte strings with one minimizer: first start, count, minimizer."""
     if len(data) < length:
@@ -176,18 +185,45 @@ class Block:
         for bucket, some in self.by_bucket(self.bucket):
             yield bucket, np.unique(self.short[some]).tobytes()
 
-    def choose(self, shared: dict[int, bytes]) -> bytes:
-        """The stretches whose minimizer another block has too, or that repeats in this one."""
+    def choose(self, shared: dict[int, bytes]) -> tuple[bytes, list[dict[str, int]]]:
+        """The stretches whose minimizer another block has too, or that repeats in this one.
+
+        With them comes the size of each bucket's distinct stretches.
+        """
         same = (self.short[1:] == self.short[:-1]) & (self.bucket[1:] == self.bucket[:-1])
         kept = np.append(False, same) | np.append(same, False) if len(self.short) else np.zeros(0, bool)
         for bucket, some in self.by_bucket(self.bucket):
             if bucket in shared:
                 kept[some] |= np.isin(self.short[some], np.frombuffer(shared[bucket], "u4"))
-        return np.stack([self.start[kept], self.count[kept], self.bucket[kept]]).astype("i4").tobytes()
-
-    def take(self, chosen: bytes) -> None:
-        """Keep the chosen stretches and number their distinct texts."""
+        start, count, bucket = self.start[kept], self.count[kept], self.bucket[kept]
+        size = count + self.length - 1
+        # The minimizer and both ends make up nearly all of a stretch.
+        text = hashes_at(self.data, start) * np.uint64(MULTIPLIERS[1]) + hashes_at(self.data, start + size - GRAM) + self.short[kept]
+        first = np.unique(text, return_index=True)[1]
+        values, at = np.unique(bucket[first], return_inverse=True)
+        sizes = np.bincount(at, size[first], len(values)).astype("i8")
+        return np.stack([start, count, bucket]).astype("i4").tobytes(), [{"bucket": b, "size": n} for b, n in zip(values.tolist(), sizes.tolist(), strict=True)]
+
+    def split(self, buckets: int, parts: dict[int, int]) -> None:
+        """Take the stretches of crowded buckets apart into strings, dealt to so many parts by their hashes."""
+        crowded = np.isin(self.bucket, list(parts))
+        if not crowded.any():
+            return
+        count = self.count[crowded]
+        start = np.repeat(self.start[crowded] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        bucket = np.repeat(self.bucket[crowded], count)
+        values, at = np.unique(bucket, return_inverse=True)
+        text = hashes_at(self.data, start) * np.uint64(MULTIPLIERS[1]) + hashes_at(self.data, start + self.length - GRAM)
+        part = (text >> np.uint64(20)) % np.array([parts[b] for b in values.tolist()], "u8")[at]
+        bucket = bucket + buckets * (1 + part.astype("i8"))
+        self.start, self.count, self.bucket = (np.append(own[~crowded], new) for own, new in ((self.start, start), (self.count, np.ones_like(start)), (self.bucket, bucket)))
+        order = np.argsort(self.bucket, kind="stable")
+        self.start, self.count, self.bucket = self.start[order], self.count[order], self.bucket[order]
+
+    def take(self, chosen: bytes, buckets: int, parts: dict[int, int]) -> None:
+        """Keep the chosen stretches, those of crowded buckets as strings, and number their distinct texts."""
         self.start, self.count, self.bucket = np.frombuffer(chosen, "i4").reshape(3, -1).astype("i8")
+        self.split(buckets, parts)
         self.doc = self.ids[np.searchsorted(self.ends, self.start, "right")]
         stop = (self.start + self.count + self.length - 1).tolist()
         seen: dict[tuple[int, bytes], int] = {}
@@ -271,7 +307,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     blocks = text_blocks(docs)
     # Each bucket gets the stretches of about two megabytes of text.
-    buckets = int((blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0) // (2 << 20)) + 1
+    buckets = int((blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
     def searched(row: dict) -> Block:
         block = Block(row, length)
@@ -285,12 +321,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            chosen = searched(row).choose({x["bucket"]: x["hashes"] for x in row["shared"] or ()})
-            yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "chosen": [chosen]})
+            chosen, sizes = searched(row).choose({x["bucket"]: x["hashes"] for x in row["shared"] or ()})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "chosen": [chosen], "sizes": pa.array([sizes], pa.list_(pa.struct({"bucket": pa.int64(), "size": pa.int64()})))})
 
     def reopened(row: dict) -> Block:
         block = Block(row, length)
-        block.take(row["chosen"])
+        block.take(row["chosen"], buckets, parts)
         return block
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +352,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     shared = store(shared_hashes(blocks.mapInArrow(hashes, "block long, bucket long, hashes binary")), "shared-hashes")
     shared = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("shared"))
-    chosen = store(join_blocks(blocks, shared).mapInArrow(choose, "block long, chosen binary"), "repeated-stretches")
+    chosen = store(join_blocks(blocks, shared).mapInArrow(choose, "block long, chosen binary, sizes array<struct<bucket: long, size: long>>"), "repeated-stretches")
+    sizes = chosen.select(F.inline("sizes")).groupBy("bucket").agg(F.sum("size").alias("size")).where(F.col("size") > CROWDED_BYTES)
+    # Strings one by one take about twelve times the room of their stretches.
+    parts = {r["bucket"]: 12 * r["size"] // BUCKET_BYTES + 1 for r in sizes.collect()}
+    chosen = chosen.select("block", "chosen")
     sent = join_blocks(blocks, chosen).mapInArrow(texts, "block long, bucket long, base long, lengths binary, owners binary, data binary")
     runs = store(earlier_owners(sent, length), "repeats").groupBy("block").agg(F.collect_list("runs").alias("runs"))
     return join_blocks(blocks, chosen, runs).mapInArrow(cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -46,6 +46,21 @@ def test_repeats_by_brute_force(spark, monkeypatch, block_bytes):
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in rows} == without_repeats(docs, 50)
 
 
+def test_stretches_around_a_common_phrase_are_split(spark, monkeypatch):
+    phrase = " a phrase that most of the documents have "
+    texts = [f"{a[:60]}{phrase}{b[:60]}" for a, b in zip(made_texts(8, 300, 60), made_texts(9, 300, 60), strict=True)]
+    docs = list(enumerate([*texts, texts[7][5:], f"x{texts[9]}"]))
+    sent, search = [], suffix_dedup.earlier_owners
+    monkeypatch.setattr(suffix_dedup, "earlier_owners", lambda found, length: sent.append(found) or search(found, length))
+    monkeypatch.setattr(suffix_dedup, "text_blocks", lambda d: blocks.text_blocks(d, 3000))
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000, raising=False)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_BYTES", 6000, raising=False)
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(docs, DOCS).repartition(3), 50).collect()
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in rows} == without_repeats(docs, 50)
+    sizes = [r[1] for r in sent[0].selectExpr("bucket", "octet_length(data) AS size").groupBy("bucket").sum("size").collect()]
+    assert max(sizes) < 10_000
+
+
 def test_near_duplicates_by_brute_force(spark):
     texts = made_texts(2, 40, 40)
     texts += [texts[0], texts[0].upper(), " ".join(texts[1].split()[:-1]), "", None, "one two"]
