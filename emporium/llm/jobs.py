@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import class_language_model, html_extraction, packing, piece_coding, quality_rules, sharding, simhash, suffix_dedup, url_filters
+from emporium.llm import (
+    class_language_model,
+    embedding_whitening,
+    html_extraction,
+    packing,
+    piece_coding,
+    quality_rules,
+    sharding,
+    simhash,
+    source_mixing,
+    suffix_dedup,
+    url_filters,
+)
 from emporium.llm.tables import read_documents
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -74,3 +86,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under the class bigram model and the word frequencies."""
     return class_language_model.score_texts(read_documents(spark, root, "doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four axes of greatest variance; deviations too large for a bigint are NULL."""
+    found = embedding_whitening.whiten(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words that the mix takes of it, in the order in which training first reads them."""
+    readings = source_mixing.in_training_order(source_mixing.plan_mix(read_documents(spark, root, "doc_id", "source", "text")))
+    first = readings.where("reading = 0 or reading is null")
+    return first.select("doc_id", "size", "source_size", "target", "taken", "position")
