@@ -148,7 +148,8 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
     way up), ``folded_root`` (what the presented leaf and these siblings lead to) and
     ``verified``. Other columns are ignored; an empty table gives no rows.
     """
-    rows = leaves.select("doc_id", "source", "leaf", "presented", F.monotonically_increasing_id().alias("_made"))
+    # Stored first: dealing rows out by range evaluates them twice, and their digests read whole texts.
+    rows = store(leaves.select("doc_id", "source", "leaf", "presented", F.monotonically_increasing_id().alias("_made")), "merkle-digests")
     placed = number_rows(rows, ["source", "doc_id", "leaf", "_made"], "merkle-leaves")
     trees = placed.groupBy(F.col("source").alias("_source")).agg(F.min("number").alias("tree"), F.count("*").alias("size"))
     nodes = placed.join(trees, F.col("source").eqNullSafe(F.col("_source"))).select(
