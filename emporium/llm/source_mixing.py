@@ -80,7 +80,8 @@ def plan_mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES,
     """
     order = F.xxhash64(F.col("doc_id"), F.lit(7))
     rows = docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("_order"), F.monotonically_increasing_id().alias("_made"))
-    placed = number_rows(rows, [F.col("source").asc_nulls_last(), "_order", "size", "_made"], "mix-order").drop("_order", "_made")
+    # Stored first: dealing rows out by range evaluates them twice, and their sizes read whole texts.
+    placed = number_rows(store(rows, "mix-sizes"), [F.col("source").asc_nulls_last(), "_order", "size", "_made"], "mix-order").drop("_order", "_made")
     # Words before each document: first within a stretch of the order, then those of all earlier stretches.
     stretch = F.floor(F.col("number") / STRETCH_ROWS)
     placed = placed.withColumn("_stretch", stretch)
