@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,16 +18,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the files and folders in ``folder``; none if it doesn't exist."""
+    files, place = _located(spark, folder)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(place)) if files.exists(place) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small text file."""
     return spark.read.text(path, wholetext=True).first()[0]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing an older one."""
+    """Write a small text file in one step: readers see the older file or the whole new one.
+
+    The text goes to a hidden file beside it, which then takes its name.
+    """
     files, place = _located(spark, path)
-    out = files.create(place, True)
+    fs = spark._jvm.org.apache.hadoop.fs
+    draft = fs.Path(place.getParent(), f".{place.getName()}.{uuid.uuid4().hex}")
+    out = files.create(draft, True)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+    replace = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    replace[0] = fs.Options.Rename.OVERWRITE
+    context = fs.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(draft), files.makeQualified(place), replace)

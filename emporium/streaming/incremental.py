@@ -14,12 +14,13 @@ output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.quality import DEFAULT_RULES, REFERENTIAL, UNIQUENESS, Rule, apply_rules, rules_for_table
+from emporium.operators.quality import DEFAULT_RULES, FAILED_RULE, REFERENTIAL, UNIQUENESS, Rule, apply_rules, rules_for_table
 from emporium.plans.curation import prepare
 from emporium.schemas import ENTITIES, ENTITY_FORMAT, ENTITY_SOURCE_SCHEMA
 from emporium.sources.sinks import write_split
@@ -28,15 +29,17 @@ from emporium.sources.storage import exists
 DT_IN_PATH = r"/dt=(\d{4}-\d{2}-\d{2})/"
 
 
-def curated_so_far(spark: SparkSession, out: str, zone: str, entity: str, exclude_batch: int | None = None) -> DataFrame | None:
-    """Rows an earlier batch wrote for an entity, or None before the first batch."""
+def curated_so_far(spark: SparkSession, out: str, zone: str, entity: str, exclude_batch: int | None = None) -> DataFrame:
+    """Rows that earlier batches wrote for an entity; none before the first batch."""
     path = f"{out}/{zone}/{entity}"
-    if not exists(spark, path):
-        return None
     # With the schema given, batches without a row of this kind are no obstacle.
     source = T.StructType([*ENTITY_SOURCE_SCHEMA[entity].fields, T.StructField("dt", T.DateType())])
     schema = prepare(spark.createDataFrame([], source), entity).schema
-    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    rule = [T.StructField(FAILED_RULE, T.StringType())] if zone == "quarantine" else []
+    schema = T.StructType([*schema.fields, *rule, T.StructField("batch", T.LongType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != exclude_batch)
     return df
@@ -59,17 +62,10 @@ def _curate_batch(spark: SparkSession, out: str, entity: str, rules: Sequence[Ru
         refs = {}
         for r in rules:
             if r.check == UNIQUENESS:
-                seen = curated_so_far(spark, out, "curated", entity, exclude_batch=batch_id)
-                if seen is not None:
-                    prior[r.column] = seen.select(r.column)
+                prior[r.column] = curated_so_far(spark, out, "curated", entity, exclude_batch=batch_id).select(r.column)
             if r.check == REFERENTIAL:
                 parent, column = r.parent
-                parents = curated_so_far(spark, out, "curated", parent)
-                refs[parent] = (
-                    parents.select(column)
-                    if parents is not None
-                    else spark.createDataFrame([], T.StructType([T.StructField(column, T.StringType())]))
-                )
+                refs[parent] = curated_so_far(spark, out, "curated", parent).select(column)
         tagged = apply_rules(prepare(batch, entity), rules, refs, prior)
         write_split(
             tagged,
@@ -100,12 +96,15 @@ def curate_incremental(
     checkpoints: str,
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> None:
-    """One run: curate every unseen drop file of each entity, parents first, then stop."""
+    """One run: curate every unseen drop file of each entity, parents first, then stop.
+
+    An entity that has not landed yet is passed over; later runs take it up.
+    """
     for e in ENTITIES:
         rs = rules_for_table(rules, e)
         folder = f"{landing.rstrip('/')}/{e}"
         if not exists(spark, folder):
-            raise FileNotFoundError(f"no landed files of {e!r}: {folder}")
+            continue
         query = (
             _file_stream(spark, folder, e)
             .writeStream.foreachBatch(_curate_batch(spark, out, e, rs))
@@ -118,36 +117,19 @@ def curate_incremental(
 
 def incremental_counts(spark: SparkSession, out: str) -> DataFrame:
     """Valid and quarantined rows per entity and landing date over all runs."""
-    parts = []
+    rows = []
     for e in ENTITIES:
-        sides = []
-        for zone, name in (("curated", "valid_rows"), ("quarantine", "quarantined_rows")):
-            df = curated_so_far(spark, out, zone, e)
-            if df is not None:
-                sides.append(df.groupBy("dt").agg(F.count(F.lit(1)).alias(name)))
-        if not sides:
-            continue
-        joined = sides[0] if len(sides) == 1 else sides[0].join(sides[1], "dt", "full_outer")
-        for name in ("valid_rows", "quarantined_rows"):
-            if name not in joined.columns:
-                joined = joined.withColumn(name, F.lit(0))
-        parts.append(
-            joined.select(
-                F.lit(e).alias("table_name"),
-                "dt",
-                F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"),
-                F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"),
-            )
-        )
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+        for zone in ("curated", "quarantine"):
+            rows.append(curated_so_far(spark, out, zone, e).select(F.lit(e).alias("table_name"), "dt", F.lit(zone == "curated").alias("_valid")))
+    return reduce(DataFrame.unionByName, rows).groupBy("table_name", "dt").agg(
+        F.count_if("_valid").alias("valid_rows"), F.count_if(~F.col("_valid")).alias("quarantined_rows")
+    )
 
 
 def quality_trend(spark: SparkSession, out: str) -> DataFrame:
     """Quality score per table and landing date, from the metrics that the runs have stored."""
-    stored = spark.read.schema("dt date, valid_rows bigint, quarantined_rows bigint, table_name string, batch bigint").parquet(f"{out}/metrics")
+    schema = "dt date, valid_rows bigint, quarantined_rows bigint, table_name string, batch bigint"
+    stored = spark.read.schema(schema).parquet(f"{out}/metrics") if exists(spark, f"{out}/metrics") else spark.createDataFrame([], schema)
     totals = stored.groupBy("table_name", "dt").agg(F.sum("valid_rows").alias("valid_rows"), F.sum("quarantined_rows").alias("quarantined_rows"))
     score = 100.0 * F.col("valid_rows") / (F.col("valid_rows") + F.col("quarantined_rows"))
     return totals.withColumn("quality_score", score).orderBy("table_name", "dt")
