@@ -51,6 +51,20 @@ def last_event_before(orders: DataFrame, events: DataFrame) -> DataFrame:
     return linked.unionByName(orders.where(~F.coalesce(known, F.lit(False))), allowMissingColumns=True)
 
 
+def retention(orders: DataFrame) -> DataFrame:
+    """Active customers by the month of their first order and the months since; ``orders`` has ``customer_id`` and ``order_date``.
+
+    A customer is reduced to one row a month before anything is joined or looked at in order.
+    """
+    months = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    own = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = own.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Everyone of a cohort is active in its first month.
+    everyone = F.first_value("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return active.select("cohort_month", "months_since", everyone.alias("cohort_customers"), "active_customers")
+
+
 def fifth_of(df: DataFrame, value: str, key: str, rows: int) -> Column:
     """The score 1 to 5 of ``value``: one, and a fifth more for each fifth of the rows strictly below.
 

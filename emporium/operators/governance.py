@@ -65,6 +65,33 @@ def apply_masks(df: DataFrame, policies: Sequence[MaskPolicy], role: str, roles:
     return df.select(*[masked_column(c, role, policies, roles).alias(c) if c in masked_cols else F.col(c) for c in df.columns])
 
 
+# Regions whose orders each role may see.
+REGION_GRANTS = (
+    ("admins", "North"),
+    ("admins", "South"),
+    ("admins", "East"),
+    ("admins", "West"),
+    ("data_analyst", "North"),
+    ("data_analyst", "South"),
+    ("restricted_analyst", "West"),
+)
+# Phone numbers are for admins only.
+PHONE_POLICIES = (
+    MaskPolicy("phone", "restricted_analyst", "constant"),
+    MaskPolicy("phone", "data_analyst", "constant"),
+)
+
+
+def visible_rows(df: DataFrame, column: str, role: str, grants: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows whose ``column`` has a value that ``grants``, pairs of role and value, give to ``role``.
+
+    Case and outer spaces don't matter. A role without a grant sees no rows, and nobody sees NULL. The
+    filter reads the stored column, so masks that are applied afterwards can't change it.
+    """
+    granted = sorted({value.strip().lower() for grantee, value in grants if grantee == role})
+    return df.where(F.lower(F.trim(column)).isin(granted)) if granted else df.limit(0)
+
+
 # Sensitivity tags of the customer table and the tags each role is granted.
 CUSTOMER_TABLE_TAG = "Confidential"
 CUSTOMER_COLUMN_TAGS = {"email": "PII", "phone": "PII"}

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.config import new_run_dir
 from emporium.functions.parsing import parse_iso_timestamp
+from emporium.operators import prediction
 from emporium.operators.clean import handle_nulls
-from emporium.operators.customers import fifth_of, last_event_before, versions
+from emporium.operators.customers import fifth_of, last_event_before, retention, versions
 from emporium.operators.warehouse import build_dim_customer, money
 from emporium.plans.curation import curated_frames
-from emporium.plans.warehouse import STAR_SCHEMA_SQL
+from emporium.plans.warehouse import STAR_SCHEMA_SQL, star_schema
 from emporium.schemas import MONEY, SHOP_CLICKSTREAM, SHOP_CUSTOMERS, SHOP_ORDERS
 from emporium.sources.sinks import save_table
 from emporium.sources.tables import read_entities, read_table
 
+# Orders from this date on test the recommendations learned from earlier ones.
+HELD_OUT_FROM = dt.date(2026, 7, 1)
+REPEAT_AS_OF = dt.date(2026, 6, 10)
+
 
 def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each customer's details with its validity dates, and return the table."""
@@ -35,6 +42,24 @@ def link_orders_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_event_before(orders, events)
 
 
+def latest_orders(raw: DataFrame) -> DataFrame:
+    """One row per order, ``order_ts`` still as text: the newest drop's, then the smallest customer and time, NULL last."""
+    pick = F.struct(-F.unix_date("dt"), F.col("customer_id").isNull(), "customer_id", F.col("order_ts").isNull(), "order_ts")
+    orders = handle_nulls(raw.select("order_id", "customer_id", "order_ts", "dt")).where("order_id is not null")
+    return orders.groupBy("order_id").agg(F.min(pick).alias("_row")).select("order_id", "_row.customer_id", "_row.order_ts")
+
+
+def dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``customer_id`` and ``order_date`` of every order that has both; cancelled ones count."""
+    orders = latest_orders(read_table(spark, data_dir, SHOP_ORDERS))
+    return orders.select("customer_id", F.to_date(parse_iso_timestamp("order_ts", require_time=True)).alias("order_date")).dropna()
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each month from then on."""
+    return retention(dated_orders(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension with ``customer_segment`` filled and return the segments.
 
@@ -43,10 +68,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_entities(spark, data_dir)
     curated = curated_frames(raw, entities=("customers", "products", "order_items"))
-    # One row per order: the newest drop's, then the smallest customer and time, NULL last.
-    pick = F.struct(-F.unix_date("dt"), F.col("customer_id").isNull(), "customer_id", F.col("order_ts").isNull(), "order_ts")
-    orders = handle_nulls(raw["orders"].select("order_id", "customer_id", "order_ts", "dt")).where("order_id is not null")
-    orders = orders.groupBy("order_id").agg(F.min(pick).alias("_row")).select("order_id", "_row.customer_id", "_row.order_ts")
+    orders = latest_orders(raw["orders"])
     revenue = curated["order_items"].groupBy("order_id").agg(F.sum(money("line_total")).alias("_revenue"))
     totals = (
         orders.where("customer_id is not null")
@@ -76,6 +98,45 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("customer_id", "last_order_date", "total_orders", "total_revenue", "customer_segment")
 
 
+def recommend_products(spark: SparkSession, data_dir: str, k: int = 10, held_out_from=HELD_OUT_FROM) -> DataFrame:
+    """Write and return ten products for every customer, learned from what all customers bought.
+
+    A report beside the table says how many customers the same method, and the most bought products, would
+    have hit if only the orders before ``held_out_from`` had been known.
+    """
+    run = new_run_dir(spark, "recommendations")
+    fact, _, _ = star_schema(spark, data_dir)
+    pairs = fact.where("customer_id is not null and product_id is not null").groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_date"))
+    save_table(pairs, f"{run}/purchases")
+    purchases, customers, products = prediction.numbered_purchases(spark.read.schema(pairs.schema).parquet(f"{run}/purchases"))
+
+    later = F.coalesce(F.col("first_date") >= F.lit(held_out_from), F.lit(True))
+    before, after = purchases.where(~later), purchases.where(later).join(purchases.where(~later).select("customer"), "customer", "left_semi")
+    hits = [prediction.customers_hit(method(before, k), after) if before.head(1) else 0 for method in (prediction.recommend, prediction.most_bought)]
+    report = [(after.select("customer").distinct().count(), *hits)]
+    spark.createDataFrame(report, "customers bigint, recommended_hits bigint, most_bought_hits bigint").write.parquet(f"{run}/quality")
+
+    if not purchases.head(1):
+        return spark.createDataFrame([], "customer_id string, rank int, product_id string")
+    named = prediction.recommend(purchases, k).join(customers, "customer").join(products, "product").select("customer_id", "rank", "product_id")
+    save_table(named, f"{run}/recommendations")
+    return spark.read.schema(named.schema).parquet(f"{run}/recommendations")
+
+
+def predict_repeat_buyers(spark: SparkSession, data_dir: str, as_of=REPEAT_AS_OF, horizon: int = 30) -> DataFrame:
+    """The chance of each customer to order again within ``horizon`` days, from the orders up to ``as_of``.
+
+    The scores are written with a report of how they compare with the orders that followed.
+    """
+    run = new_run_dir(spark, "repeat-buyers")
+    save_table(dated_orders(spark, data_dir), f"{run}/orders")
+    orders = spark.read.schema("customer_id string, order_date date").parquet(f"{run}/orders")
+    save_table(prediction.repeat_probability(orders, as_of, horizon), f"{run}/scores")
+    scores = spark.read.schema("customer_id string, buy_probability double").parquet(f"{run}/scores")
+    save_table(prediction.forecast_quality(scores, orders, as_of, horizon), f"{run}/quality")
+    return scores
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the raw tables)
 # ---------------------------------------------------------------------------
@@ -130,3 +191,16 @@ SELECT c.customer_id, last_order_date, COALESCE(total_orders, 0) AS total_orders
        CASE WHEN x IS NOT NULL THEN concat(x, y, z) END AS customer_segment
 FROM c LEFT JOIN s USING (customer_id)
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH last AS (
+    SELECT NULLIF(customer_id, '') AS customer_id, {ISO_TIME_SQL.format("order_ts")} AS ts
+    FROM shop_orders WHERE NULLIF(order_id, '') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY NULLIF(order_id, '')
+        ORDER BY dt DESC, NULLIF(customer_id, '') NULLS LAST, NULLIF(order_ts, '') NULLS LAST) = 1
+), o AS (SELECT customer_id, CAST(date_trunc('month', ts) AS DATE) AS m, CAST(date_trunc('month', min(ts) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+         FROM last WHERE customer_id IS NOT NULL AND ts IS NOT NULL),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM o GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_customers, count(DISTINCT customer_id) AS active_customers
+FROM o JOIN sizes USING (cohort_month) GROUP BY ALL
+"""

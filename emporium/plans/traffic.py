@@ -1,14 +1,18 @@
-"""Website traffic as it arrives: silver merged day by day, and live counts.
+"""Website traffic: silver merged day by day, live counts, and analyses of sessions and customers.
 
-Jobs take ``(spark, data_dir)`` and read the landed events as a stream, as they would a bronze
-table that keeps growing.
+Jobs take ``(spark, data_dir)``. The first two read the landed events as a stream, as they would a
+bronze table that keeps growing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.config import new_run_dir
+from emporium.operators import traffic
+from emporium.plans.clickstream import SILVER_CLICKSTREAM_SQL, silver
 from emporium.schemas import SHOP_CLICKSTREAM
 from emporium.sources.tables import table_path
 from emporium.streaming.live_traffic import count_new_events, traffic_by_window
@@ -24,9 +28,9 @@ def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each ingestion date's events into silver, oldest first; one row of counts per date."""
     run = new_run_dir(spark, "merge-silver")
-    silver = f"{run}/silver_clickstream"
-    merge_new_events(bronze_stream(spark, data_dir), silver, f"{run}/_checkpoints/silver")
-    return merge_report(spark, silver)
+    target = f"{run}/silver_clickstream"
+    merge_new_events(bronze_stream(spark, data_dir), target, f"{run}/_checkpoints/silver")
+    return merge_report(spark, target)
 
 
 def live_traffic_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,23 @@ def live_traffic_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_by_window(spark, f"{run}/traffic")
 
 
+def rolling_active_customers(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Store a summary of each date's customers, and answer weekly and monthly active customers from these alone."""
+    root = f"{new_run_dir(spark, 'active-customers')}/daily_customers"
+    traffic.store_daily_customers(silver(spark, data_dir), root, "0")
+    return traffic.rolling_customers(traffic.stored_daily_customers(spark, root), windows)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions of each date get from search through click and cart to checkout."""
+    return traffic.funnel(silver(spark, data_dir))
+
+
+def traffic_anomalies(spark: SparkSession, data_dir: str, start=dt.date(2026, 7, 1), end=dt.date(2026, 7, 20), threshold: float = 3.5) -> DataFrame:
+    """Hours with unusually few or many sessions, among all hours from ``start`` to ``end``."""
+    return traffic.unusual_hours(silver(spark, data_dir), start, end, threshold)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the raw tables)
 # ---------------------------------------------------------------------------
@@ -75,3 +96,37 @@ SELECT run_date, bronze_records, coalesce(inserted_rows, 0) AS inserted_rows, co
        CAST(sum(coalesce(inserted_rows, 0)) OVER (ORDER BY run_date) AS BIGINT) AS silver_records
 FROM read LEFT JOIN runs USING (run_date)
 """
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH s AS ({SILVER_CLICKSTREAM_SQL}),
+t1 AS (SELECT session_id, min(event_ts) AS t FROM s WHERE event_type = 'search' GROUP BY ALL),
+t2 AS (SELECT s.session_id, min(event_ts) AS t FROM s JOIN t1 ON s.session_id = t1.session_id AND event_ts > t WHERE event_type = 'click' GROUP BY ALL),
+t3 AS (SELECT s.session_id, min(event_ts) AS t FROM s JOIN t2 ON s.session_id = t2.session_id AND event_ts > t WHERE event_type = 'cart' GROUP BY ALL),
+t4 AS (SELECT s.session_id, min(event_ts) AS t FROM s JOIN t3 ON s.session_id = t3.session_id AND event_ts > t WHERE event_type = 'checkout' GROUP BY ALL),
+starts AS (SELECT session_id, CAST(min(event_ts) AS DATE) AS session_date FROM s GROUP BY ALL),
+steps AS (FROM (VALUES (1, 'search'), (2, 'click'), (3, 'cart'), (4, 'checkout')) v(step, event_type)),
+reached AS (SELECT 1 AS step, session_id FROM t1 UNION ALL SELECT 2, session_id FROM t2 UNION ALL SELECT 3, session_id FROM t3 UNION ALL SELECT 4, session_id FROM t4)
+SELECT session_date, step, event_type, count(reached.session_id) AS sessions
+FROM starts CROSS JOIN steps LEFT JOIN reached USING (session_id, step) GROUP BY ALL
+"""
+
+TRAFFIC_ANOMALIES_SQL = f"""
+WITH s AS ({SILVER_CLICKSTREAM_SQL}),
+grid AS (SELECT CAST(d AS DATE) AS event_date, CAST(h AS INTEGER) AS event_hour
+         FROM generate_series(DATE '2026-07-01', DATE '2026-07-20', INTERVAL 1 DAY) a(d), range(24) b(h)),
+hours AS (SELECT event_date, event_hour, count(DISTINCT session_id) AS active_sessions FROM grid LEFT JOIN s USING (event_date, event_hour) GROUP BY ALL),
+usual AS (SELECT event_hour, median(active_sessions) AS expected_sessions FROM hours GROUP BY ALL),
+apart AS (SELECT *, active_sessions - expected_sessions AS deviation FROM hours JOIN usual USING (event_hour)),
+spreads AS (SELECT event_hour, 1.4826 * median(abs(deviation)) AS spread FROM apart GROUP BY ALL)
+SELECT event_date, event_hour, active_sessions, expected_sessions,
+       CASE WHEN deviation < -3.5 * spread THEN 'drop' WHEN deviation > 3.5 * spread THEN 'spike' END AS anomaly
+FROM apart JOIN spreads USING (event_hour)
+"""
+
+# Exact counts, which the estimates of rolling_active_customers come near.
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH days AS (SELECT DISTINCT event_date, customer_id FROM ({SILVER_CLICKSTREAM_SQL})),
+ends AS (SELECT DISTINCT event_date AS period_end FROM days), lengths AS (FROM (VALUES (7), (30)) v(window_days))
+SELECT period_end, window_days, count(DISTINCT customer_id) AS active_customers
+FROM ends CROSS JOIN lengths JOIN days ON event_date BETWEEN period_end - (window_days - 1) AND period_end GROUP BY ALL
+"""
