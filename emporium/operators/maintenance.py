@@ -31,24 +31,33 @@ def table_detail(df: DataFrame, partition_col: str = "dt") -> DataFrame:
     )
 
 
-def compact(df: DataFrame, dst: str, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite a file table into files of about ``target_file_bytes``; rows are unchanged.
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` is read from, by their metadata."""
+    files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).groupBy("f").agg(F.first("s").alias("s"))
+    return int(files.agg(F.sum("s")).first()[0] or 0)
 
-    The number of output files comes from the input's total size (file
-    metadata), never from the rows.  Returns the number of output files
-    requested.
+
+def files_for(df: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_file_bytes`` the rows of a stored table make."""
+    return max(1, math.ceil(stored_bytes(df) / target_file_bytes))
+
+
+def compact(df: DataFrame, dst: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite a file table into files of up to ``target_file_bytes``; rows are unchanged.
+
+    Nothing is shuffled: each task reads as many small files as fit into one large file, and writes that.
     """
-    sizes = (
-        df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-        .distinct()
-        .agg(F.sum("s").alias("bytes"), F.count(F.lit(1)).alias("files"))
-        .first()
-    )
-    total = int(sizes["bytes"] or 0)
-    n_files = max(1, math.ceil(total / target_file_bytes))
-    n_files = min(n_files, max(1, int(sizes["files"] or 1) - 1)) if (sizes["files"] or 0) > 1 else 1
-    df.repartition(n_files).write.mode("overwrite").parquet(dst)
-    return n_files
+    conf = df.sparkSession.conf
+    packing = {"spark.sql.files.maxPartitionBytes": target_file_bytes, "spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1}
+    before = {key: conf.get(key, None) for key in packing}
+    try:
+        for key, value in packing.items():
+            conf.set(key, str(value))
+        # Planned anew, since a frame that has run before keeps its old partitions.
+        df.select("*").write.mode("overwrite").parquet(dst)
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def rank_cuts(df: DataFrame, col: str, bits: int, sample_rows: int = 20_000) -> list:
@@ -76,7 +85,7 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = 5) -> Column:
     return z
 
 
-def zorder(df: DataFrame, cols: Sequence[str], dst: str, num_files: int = 8) -> None:
+def zorder(df: DataFrame, cols: Sequence[str], dst: str, num_files: int) -> None:
     """Write ``df`` clustered by a Z-order of ``cols``, so each file covers narrow ranges of every column.
 
     Files are range-partitioned on the Z-value and sorted inside, which gives
@@ -100,7 +109,7 @@ def distribute_sorted(
     path: str,
     dist_key: str,
     sort_keys: Sequence[str],
-    num_buckets: int = 8,
+    num_buckets: int,
 ) -> DataFrame:
     """Store ``df`` bucketed by ``dist_key`` and sorted by ``sort_keys`` inside each bucket.
 

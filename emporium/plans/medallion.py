@@ -10,6 +10,8 @@ tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +38,7 @@ def run_medallion(spark: SparkSession, landing: str, out: str) -> DataFrame:
     }
     for name in GOLD_TABLES:
         save_table(builders[name](silver), f"{out}/gold/{name}")
-    paths = {"bronze_clickstream": bronze_path, "silver_clickstream": silver_path}
-    paths.update({name: f"{out}/gold/{name}" for name in GOLD_TABLES})
-    parts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).cast("long").alias("total_records")).select(
-            F.lit(name).alias("table_name"), "total_records"
-        )
-        for name, p in paths.items()
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    tables = {"bronze_clickstream": read_bronze(spark, bronze_path), "silver_clickstream": silver}
+    tables |= {name: spark.read.parquet(f"{out}/gold/{name}") for name in GOLD_TABLES}
+    counts = [df.agg(F.count(F.lit(1)).alias("total_records")).select(F.lit(name).alias("table_name"), "total_records") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

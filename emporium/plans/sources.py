@@ -15,6 +15,7 @@ from emporium.schemas import (
     CLICKSTREAM_JSON,
     ENTITY_FORMAT,
     ENTITY_SOURCE_SCHEMA,
+    ORDERS_JSON,
     RAW_TABLE,
     SHOP_CLICKSTREAM,
     SHOP_ORDERS,
@@ -140,8 +141,8 @@ def latest_drop_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def evolving_drop_counts(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     """Per drop of an evolving table: rows and rows with a discount code."""
-    df = read_evolving(spark, root, fmt)
-    code = F.col("discount_code") if "discount_code" in df.columns else F.lit(None).cast("string")
+    df = read_evolving(spark, root, fmt, T.StructType([*ORDERS_JSON.fields, T.StructField("dt", T.DateType())]))
+    code = F.col("discount_code")
     return df.groupBy("dt").agg(
         F.count(F.lit(1)).cast("long").alias("total_records"),
         F.count_if(code.isNotNull() & (code != "")).cast("long").alias("discount_records"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions.parsing import parse_decimal, parse_flag, parse_iso_timestamp
+from emporium.operators.clean import reconcile_schema
 from emporium.sources.storage import exists, read_text
 
 # Options that make CSV drops round-trip: RFC 4180 quoting, white space kept,
@@ -44,30 +45,37 @@ def partition_values(df: DataFrame, partition_col: str = "dt") -> list[str]:
     return sorted(values)
 
 
-def read_evolving(spark: SparkSession, root: str, fmt: str) -> DataFrame:
+def read_evolving(spark: SparkSession, root: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
     """Read drops whose columns differ as one table, matching columns by name.
 
     JSON inference already unions fields across files and Parquet merges
     schemas on request.  CSV drops are read one by one with their own header
     and unioned by name; a drop lacking a column gives NULL there.
+
+    ``schema`` names columns that the table has in any case: they take its types and come first, also
+    if no drop holds them or nothing has landed yet.
     """
-    if fmt == "json":
-        return spark.read.json(root)
-    if fmt == "parquet":
-        return spark.read.option("mergeSchema", True).parquet(root)
-    if fmt != "csv":
+    if fmt not in ("json", "parquet", "csv"):
         raise ValueError(f"unknown format {fmt!r}")
-    probe = spark.read.option("header", True).csv(root)
-    out = None
-    for v in partition_values(probe):
-        part = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .csv(f"{root.rstrip('/')}/dt={v}")
-            .withColumn("dt", F.lit(v).cast("date"))
-        )
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out if out is not None else probe
+    if schema is not None and not landed_files(spark, root):
+        return spark.createDataFrame([], schema)
+    if fmt == "json":
+        out = spark.read.json(root)
+    elif fmt == "parquet":
+        out = spark.read.option("mergeSchema", True).parquet(root)
+    else:
+        out = None
+        for v in partition_values(spark.read.text(root)):
+            part = spark.read.options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/dt={v}").withColumn("dt", F.lit(v).cast("date"))
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+        if out is None:
+            out = spark.read.options(**CSV_OPTIONS).csv(root)
+    return out if schema is None else reconcile_schema(out, schema)
+
+
+def landed_files(spark: SparkSession, root: str) -> bool:
+    """Whether any file has landed below ``root``."""
+    return exists(spark, root) and bool(spark.read.format("binaryFile").load(root).select("path").head(1))
 
 
 def list_partitions(df: DataFrame, partition_col: str = "dt") -> DataFrame:
@@ -121,6 +129,8 @@ def load_manifest(spark: SparkSession, manifest_path: str, schema: T.StructType
     missing = [u for u in urls if not exists(spark, u)]
     if missing:
         raise FileNotFoundError(f"manifest lists missing files: {missing}")
+    if not urls:
+        return spark.createDataFrame([], schema).withColumn("dt", F.lit(None).cast("date"))
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(urls)
     folder_dt = F.regexp_extract(F.col("_metadata.file_path"), r"/dt=(\d{4}-\d{2}-\d{2})/", 1)
     return df.withColumn("dt", F.nullif(folder_dt, F.lit("")).try_cast("date"))
@@ -151,8 +161,13 @@ def load_parquet(spark: SparkSession, root: str, schema: T.StructType, target: s
     writer.parquet(target)
 
 
-def register_external(spark: SparkSession, name: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Register a folder as a named table, inferring columns and discovering its partitions."""
+def register_external(spark: SparkSession, name: str, root: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Register a folder as a named table, inferring columns and discovering its partitions.
+
+    ``schema`` stands in for what can't be inferred while the folder holds no file.
+    """
+    if schema is not None and not landed_files(spark, root):
+        return spark.catalog.createTable(name, path=root, source=fmt, schema=schema)
     spark.catalog.createTable(name, path=root, source=fmt)
     try:
         spark.catalog.recoverPartitions(name)

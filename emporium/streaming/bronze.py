@@ -72,17 +72,11 @@ def ingest_bronze(
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
-def read_bronze(spark: SparkSession, target: str) -> DataFrame:
-    """Bronze as written by the streaming sink, old files read with NULL in newer columns.
-
-    Before the first event has arrived no file tells the schema, and the result is empty.
-    """
+def read_bronze(spark: SparkSession, target: str, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
+    """Stored bronze rows as ``schema`` has them; columns that a file lacks are NULL, and no file's own schema is read."""
     if not exists(spark, target):
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    known = spark.read.schema(BRONZE_SCHEMA).parquet(target)
-    if known.isEmpty():
-        return known
-    return spark.read.option("mergeSchema", True).parquet(target)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def _load_schema(spark: SparkSession, location: str) -> T.StructType:
@@ -103,24 +97,29 @@ def widen_schema(stored: T.StructType, seen: T.StructType, base: T.StructType =
     return T.StructType(out)
 
 
-def ingest_evolving(
-    spark: SparkSession,
-    landing: str,
-    new_files: str,
-    target: str,
-    checkpoint: str,
-    schema_location: str,
-) -> T.StructType:
-    """Ingest with a stored schema that widens when new fields appear.
-
-    Before the run the schema of ``new_files`` (the latest drop) is inferred
-    and merged into the stored schema, which only ever gains columns.  The
-    stream then restarts from its checkpoint with the wider schema.  Returns
-    the schema used.
+def ingest_evolving(spark: SparkSession, landing: str, target: str, checkpoint: str, schema_location: str) -> T.StructType:
+    """Append every unread NDJSON file, with a stored schema that widens when new fields appear; returns the schema.
+
+    Each batch looks for new fields in the very lines it is about to append, and stores the wider schema first. So
+    no file can be marked as read before its fields have a column. A replayed batch replaces its own rows.
     """
-    stored = _load_schema(spark, schema_location)
-    seen = spark.read.json(new_files).schema
-    schema = widen_schema(stored, seen)
-    write_text(spark, f"{schema_location}/schema.json", json.dumps(schema.jsonValue()))
-    ingest_bronze(spark, landing, target, checkpoint, schema)
-    return schema
+    lines = spark.readStream.text(landing)
+    in_path = [c for c in lines.columns if c != "value"]
+    lines = lines.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_arrived"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        found = {r[0] for r in batch.select(F.explode(F.json_object_keys("value"))).distinct().collect()}
+        seen = T.StructType([T.StructField(name, T.StringType()) for name in [*sorted(found), *in_path]])
+        schema = widen_schema(_load_schema(spark, schema_location), seen)
+        write_text(spark, f"{schema_location}/schema.json", json.dumps(schema.jsonValue()))
+        audit = {"source_file": [F.col("_path")], "ingestion_timestamp": [F.col("_arrived")]}
+        parsed = batch.withColumn("_record", F.from_json("value", schema))
+        columns = [
+            F.coalesce(F.col("_record")[f.name], *[F.col(c).cast(f.dataType) for c in in_path if c == f.name], *audit.get(f.name, [])).alias(f.name)
+            for f in schema.fields
+        ]
+        parsed.select(*columns).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    query = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return _load_schema(spark, schema_location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from emporium.operators.maintenance import compact, distribute_sorted, table_changes, table_detail, zorder
+from emporium.operators.maintenance import compact, distribute_sorted, stored_bytes, table_changes, table_detail, zorder
 
 
 def test_table_changes_kinds(spark):
@@ -28,10 +28,12 @@ def test_zorder_and_compact_keep_rows(spark, tmp_path):
     assert Counter(map(tuple, back.collect())) == Counter(rows)
     df.repartition(12).write.parquet(str(tmp_path / "small"))
     small = spark.read.parquet(str(tmp_path / "small"))
-    n_files = compact(small, str(tmp_path / "big"))
+    compact(small, str(tmp_path / "big"))
     big = spark.read.parquet(str(tmp_path / "big"))
     assert Counter(map(tuple, big.collect())) == Counter(rows)
-    assert len(big.inputFiles()) <= n_files < len(small.inputFiles())
+    assert len(big.inputFiles()) == 1 < len(small.inputFiles())
+    compact(small, str(tmp_path / "two"), stored_bytes(small) * 3 // 5)
+    assert len(spark.read.parquet(str(tmp_path / "two")).inputFiles()) == 2
 
 
 def test_bucketing_colocates_keys(spark, tmp_path):
