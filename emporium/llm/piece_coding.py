@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from functools import lru_cache
 from itertools import groupby
 
@@ -34,16 +35,17 @@ class PieceCoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.bytes_of, plain = [], []
+        spelled, plain = [], []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
+                spelled.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
-                self.bytes_of.append(b"")
+                spelled.append(b"")
             else:
-                self.bytes_of.append(piece.replace(MARK, " ").encode())
+                spelled.append(piece.replace(MARK, " ").encode())
                 plain.append((piece, i, model.get_score(i)))
+        self.spelled = pa.array(spelled, pa.large_binary())
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         ranks = min(score for _, _, score in plain) < -1000
         self.pieces = ahocorasick.Automaton()
@@ -53,23 +55,27 @@ class PieceCoder:
         self.letters = {piece for piece, _, _ in plain if len(piece) == 1} - {MARK, " "}
         self.known: dict[str, bytes] = {}
 
-    def best(self, run: str) -> list[int]:
+    def best(self, run: str) -> array:
         """Ids of the best segmentation of ``run``, whose characters all are pieces."""
-        score, last = [0.0] + [-math.inf] * len(run), [(0, 0)] * (len(run) + 1)
-        for end, (length, value, i) in self.pieces.iter(run):
-            if (total := score[end + 1 - length] + value) > score[end + 1]:
-                score[end + 1], last[end + 1] = total, (length, i)
-        ids, at = [], len(run)
+        at = len(run)
+        score, last = [0.0] + [-math.inf] * at, [None] * (at + 1)
+        for end, piece in self.pieces.iter(run):
+            end += 1
+            total = score[end - piece[0]] + piece[1]
+            if total > score[end]:
+                score[end], last[end] = total, piece
+        ids = array("i")
         while at:
-            length, i = last[at]
+            length, _, i = last[at]
             ids.append(i)
             at -= length
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
     def word(self, word: str) -> bytes:
         """Ids of a word and the space before it; further spaces may lead the word."""
         if self.letters.issuperset(word):
-            return np.array(self.best(MARK + word), "<i4").tobytes()
+            return self.best(MARK + word).tobytes()
         body = word.lstrip(" ")
         marked = [(MARK, True)] * (len(word) - len(body) + 1)
         ids: list[int] = []
@@ -88,8 +94,14 @@ class PieceCoder:
             self.known[word] = self.word(word)
         return b"".join(map(self.known.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, coded: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids. The pieces of all texts are put in a row, and cut where a text ends."""
+        pieces = self.spelled.take(coded.flatten())
+        _, ends, data = pieces.buffers()
+        ends = np.frombuffer(ends, "i8", len(pieces) + 1)[np.cumsum([0, *coded.value_lengths().fill_null(0).to_pylist()])].tolist()
+        whole = memoryview(data or b"")
+        texts = [str(whole[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:], strict=False)]
+        return [text if known else None for text, known in zip(texts, coded.is_valid().to_pylist(), strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -119,6 +131,6 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(coded: pa.Array) -> pa.Array:
         coder = piece_coder(model_file)
-        return pa.array([None if x is None else coder.decode(x) for x in coded.to_pylist()], pa.string())
+        return pa.array(coder.decode(coded), pa.string())
 
     return decode(ids)
