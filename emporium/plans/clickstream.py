@@ -418,3 +418,5 @@ SELECT TRY_CAST(NULLIF(regexp_extract(source_file, '(?:^|/)(\d{4}-\d{2}-\d{2})(?
            AND f.source_file IS DISTINCT FROM b.source_file AND f.ingestion_timestamp < b.ingestion_timestamp)) AS replayed_records
 FROM b GROUP BY landing_date
 """
+
+TABLE_PREVIEW_SQL = f"SELECT * FROM ({SILVER_CLICKSTREAM_SQL}) s ORDER BY event_ts, session_id LIMIT 20"

@@ -190,3 +190,21 @@ SELECT CAST(count(line_total) AS BIGINT) AS count, avg(line_total) AS mean, stdd
        quantile_cont(line_total, 0.75) AS p75, max(line_total) AS max
 FROM shop_order_items
 """
+
+NULL_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, null_rate FROM (UNPIVOT (SELECT avg(CAST(COLUMNS(*) IS NULL AS INTEGER)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE null_rate)"
+    for t in RAW_TABLES
+)
+
+NULL_MAP_BY_DROP_SQL = r"""
+WITH marks AS (
+    SELECT CAST(regexp_extract(source_file, '(?:^|/)(\d{4}-\d{2}-\d{2})(?:/|$)', 1) AS DATE) AS landing_date, CAST(COLUMNS(*) IS NULL AS INTEGER) FROM shop_clickstream
+), cells AS (UNPIVOT marks ON COLUMNS(* EXCLUDE landing_date) INTO NAME column_name VALUE missing)
+SELECT landing_date, column_name, avg(missing) AS null_rate FROM cells GROUP BY ALL
+"""
+
+# Exact counts, which the estimates of approx_distinct_customers come near.
+DISTINCT_CUSTOMERS_SQL = """
+SELECT 'shop_orders' AS table_name, count(DISTINCT customer_id) AS approx_customers FROM shop_orders
+UNION ALL SELECT 'shop_customers', count(DISTINCT customer_id) FROM shop_customers
+"""

@@ -147,3 +147,23 @@ def evolving_drop_counts(spark: SparkSession, root: str, fmt: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("total_records"),
         F.count_if(code.isNotNull() & (code != "")).cast("long").alias("discount_records"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the raw tables)
+# ---------------------------------------------------------------------------
+
+LIST_DROP_PARTITIONS_SQL = " UNION ALL ".join(f"SELECT DISTINCT '{t}' AS table_name, dt FROM {t}" for t in RAW_TABLE.values())
+
+LOAD_ERROR_REPORT_SQL = r"""
+WITH fields AS (
+    SELECT 'shop_products' AS source_table, dt, product_id AS row_key, 'unit_price' AS column_name, unit_price AS raw_value, 'double' AS expected_type,
+           regexp_full_match(trim(unit_price), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS fits FROM shop_products
+    UNION ALL
+    SELECT 'shop_products', dt, product_id, 'active_flag', active_flag, 'boolean', lower(active_flag) IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0') FROM shop_products
+    UNION ALL
+    SELECT 'shop_orders', dt, order_id, 'order_ts', order_ts, 'timestamp',
+           regexp_full_match(order_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?') AND TRY_CAST(order_ts AS TIMESTAMP) IS NOT NULL FROM shop_orders
+)
+SELECT * EXCLUDE (fits) FROM fields WHERE raw_value <> '' AND NOT fits
+"""

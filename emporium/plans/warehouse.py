@@ -234,3 +234,16 @@ SELECT x.product_id, CAST(row_number() OVER (PARTITION BY x.product_id ORDER BY
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id
 GROUP BY x.product_id, y.product_id QUALIFY rank <= 10
 """
+
+ITEMS_WITH_CATEGORY_SQL = """
+SELECT i.*, category FROM shop_order_items i
+LEFT JOIN (SELECT product_id, min(category) AS category FROM shop_products GROUP BY product_id) p ON i.product_id = p.product_id
+"""
+
+BUILD_DIM_PRODUCT_SQL = f"{STAR_SCHEMA_SQL} SELECT product_id, NULL AS product_name, category, NULL AS sub_category, NULL AS brand FROM p"
+
+BUILD_DIM_CUSTOMER_SQL = """
+SELECT customer_id, NULLIF(name, '') AS customer_name, NULLIF(city, '') AS city, NULL AS state, NULL AS country, NULL AS customer_segment
+FROM shop_customers WHERE NULLIF(customer_id, '') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY dt) = 1
+"""

@@ -9,6 +9,7 @@ from emporium.plans import clickstream as ck
 from emporium.plans import curation as cu
 from emporium.plans import customers as cs
 from emporium.plans import profiling as pf
+from emporium.plans import sources as sc
 from emporium.plans import warehouse as wh
 
 CASES = {
@@ -52,6 +53,15 @@ CASES = {
     "duplicate_row_count": (pf.duplicate_row_count, pf.DUPLICATE_ROW_COUNT_SQL, False),
     "invalid_item_counts": (pf.invalid_item_counts, pf.INVALID_ITEM_COUNTS_SQL, False),
     "product_price_range": (pf.product_price_range, pf.PRODUCT_PRICE_RANGE_SQL, False),
+    "null_rates": (pf.null_rates, pf.NULL_RATES_SQL, False),
+    "null_map_by_drop": (pf.null_map_by_drop, pf.NULL_MAP_BY_DROP_SQL, False),
+    "list_drop_partitions": (sc.list_drop_partitions, sc.LIST_DROP_PARTITIONS_SQL, False),
+    "load_error_report": (sc.load_error_report, sc.LOAD_ERROR_REPORT_SQL, False),
+    "table_preview": (ck.table_preview, ck.TABLE_PREVIEW_SQL, True),
+    "partner_share_export": (ck.partner_share_export, ck.GOLD_DAILY_EVENTS_SQL, True),
+    "items_with_category": (wh.items_with_category, wh.ITEMS_WITH_CATEGORY_SQL, False),
+    "build_dim_product": (wh.build_dim_product, wh.BUILD_DIM_PRODUCT_SQL, False),
+    "build_dim_customer": (wh.build_dim_customer, wh.BUILD_DIM_CUSTOMER_SQL, False),
     "describe_line_total": (pf.describe_line_total, pf.DESCRIBE_LINE_TOTAL_SQL, False),
 }
 
@@ -65,3 +75,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
         assert actual == expected
     else:
         assert_same_bag(actual, expected)
+
+
+def test_approximate_customers_come_near_the_exact_counts(spark, sf001, duck):
+    exact, found = dict(duck_rows(duck, pf.DISTINCT_CUSTOMERS_SQL)), dict(rows_of(pf.approx_distinct_customers(spark, sf001)))
+    assert found.keys() == exact.keys() and all(found[t] == pytest.approx(n, rel=0.05) for t, n in exact.items())
