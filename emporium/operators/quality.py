@@ -155,14 +155,16 @@ def tag_duplicates(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Among rows not yet rejected, keep the smallest row id per key and tag the rest.
 
     NULL keys compare equal.  Rows already rejected by an earlier rule are
-    not seen and cannot push out another copy.
+    not seen and cannot push out another copy.  Only keys that have copies are
+    joined back, so the joined side stays small however many keys there are.
     """
     df = with_row_id(_start(df))
     keys = list(keys)
     winners = (
         df.where(F.col(FAILED_RULE).isNull())
         .groupBy(*keys)
-        .agg(F.min(ROW_ID).alias("_winner"))
+        .agg(F.min(ROW_ID).alias("_winner"), F.count(F.lit(1)).alias("_copies"))
+        .where("_copies > 1")
         .select(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)], "_winner")
     )
     cond = None
@@ -172,7 +174,7 @@ def tag_duplicates(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     joined = df.join(winners, cond, "left")
     tagged = _tag(
         joined,
-        F.col(FAILED_RULE).isNull() & (F.col(ROW_ID) != F.col("_winner")),
+        F.col(FAILED_RULE).isNull() & F.coalesce(F.col(ROW_ID) != F.col("_winner"), F.lit(False)),
         name,
     )
     return tagged.drop("_winner", *[f"_wk{i}" for i in range(len(keys))])

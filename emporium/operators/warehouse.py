@@ -130,16 +130,25 @@ def summary_revenue_by_category(summary: DataFrame, start, end=None) -> DataFram
     )
 
 
-def changed_order_dates(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
-    """Order dates of fact rows added or removed between two loads (bag difference).
+def changed_order_dates(old_fact: DataFrame, new_fact: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:
+    """Order dates whose revenue by category may differ between two loads.
 
-    Each row votes +1 from the new load and -1 from the old one; groups whose
-    votes do not cancel changed.  One partial aggregation, no row expansion.
+    These are the dates whose fact rows changed, and those on which a product was sold that has moved to another
+    category. Rows are compared by their number and the sum of their hashes, so each fact gives one row a date.
     """
-    cols = list(FACT_COLUMNS)
-    votes = new_fact.select(*cols, F.lit(1).alias("_v")).unionByName(old_fact.select(*cols, F.lit(-1).alias("_v")))
-    changed = votes.groupBy(*cols).agg(F.sum("_v").alias("_net")).where(F.col("_net") != 0)
-    return changed.select("order_date").distinct()
+
+    def digests(fact: DataFrame, suffix: str) -> DataFrame:
+        digest = F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(20,0)"))
+        return fact.groupBy(F.col("order_date").alias(f"date_{suffix}")).agg(F.struct(F.count(F.lit(1)), digest).alias(suffix))
+
+    old, new = digests(old_fact, "old"), digests(new_fact, "new")
+    pairs = old.join(new, F.col("date_old").eqNullSafe(F.col("date_new")), "full_outer")
+    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.coalesce("date_old", "date_new").alias("order_date"))
+
+    before, after = (_category_of(p).select("product_id", F.struct("category").alias(name)) for p, name in ((old_products, "before"), (new_products, "after")))
+    moved = before.join(after, "product_id", "full_outer").where(~F.col("before").eqNullSafe(F.col("after"))).select("product_id")
+    sold = new_fact.join(moved, "product_id", "left_semi").select("order_date")
+    return changed.unionByName(sold).distinct()
 
 
 def refresh_summary(summary: DataFrame, new_fact: DataFrame, dim_product: DataFrame, dates: DataFrame) -> DataFrame:

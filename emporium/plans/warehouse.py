@@ -7,18 +7,20 @@ here starts from the raw tables, so it always reflects the current drops.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.config import new_run_dir
+from emporium.config import new_run_dir, work_root
 from emporium.operators import warehouse as wh
 from emporium.plans.curation import curate, curated_frames, prepare
 from emporium.operators.quality import ROW_ID
-from emporium.schemas import ENTITIES, MONEY, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
+from emporium.schemas import ENTITIES, MONEY, RAW_TABLE, SHOP_ORDERS, SHOP_ORDER_ITEMS, SHOP_PRODUCTS
 from emporium.functions.parsing import parse_iso_timestamp
 from emporium.sources.sinks import save_table, write_partitioned
-from emporium.sources.tables import read_entities, read_table
+from emporium.sources.storage import exists, version_of
+from emporium.sources.tables import read_entities, read_table, table_path
 
 # Default reporting window of the revenue report: the second quarter of 2026.
 REPORT_START = dt.date(2026, 4, 1)
@@ -78,16 +80,22 @@ def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily summary of these tables; it is built if there is none for their present files."""
+    version = " ".join(version_of(spark, table_path(data_dir, table)) for table in RAW_TABLE.values())
+    path = f"{work_root(spark)}/emporium-summaries/{hashlib.sha256(version.encode()).hexdigest()}/daily_revenue_by_category"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        fact, dim, _ = star_schema(spark, data_dir)
+        save_table(wh.daily_revenue_by_category(fact, dim), path)
+    return spark.read.parquet(path)
+
+
 def revenue_by_category_from_summary(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """The range revenue report answered from the stored daily summary instead of the fact.
 
-    The summary is written once; the report then reads only its rows in the
-    date range, which stays small however many order lines there are.
+    Only the summary's rows in the date range are read, which stay few however many order lines there are.
     """
-    fact, dim, _ = star_schema(spark, data_dir)
-    path = f"{new_run_dir(spark, 'summary')}/daily_revenue_by_category"
-    save_table(wh.daily_revenue_by_category(fact, dim), path)
-    return wh.summary_revenue_by_category(spark.read.parquet(path), start, end)
+    return wh.summary_revenue_by_category(stored_daily_revenue(spark, data_dir), start, end)
 
 
 def order_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

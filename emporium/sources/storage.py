@@ -24,6 +24,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(place)) if files.exists(place) else []
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """Text that changes when files are added to, removed from or rewritten at ``path``; the files aren't read."""
+    files, place = _located(spark, path)
+    held, status = files.getContentSummary(place), files.getFileStatus(place)
+    return f"{files.makeQualified(place)} {held.getLength()} {held.getFileCount()} {status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small text file."""
     return spark.read.text(path, wholetext=True).first()[0]
