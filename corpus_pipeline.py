@@ -17,12 +17,13 @@ from emporium.llm.tables import number_rows, read_documents, store
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored ``number``, unique to each row, that follows ``doc_id``; rows without one come last.
+    """Each row of ``docs`` as ``whole``, with a stored ``number`` that follows ``doc_id``; rows without one come last.
 
-    Repeated rows share their ``doc_id``, and some have none, so only the number tells rows apart.
+    Repeated rows share their ``doc_id``, and some have none, so only the number tells rows apart. The
+    document's own columns stay inside ``whole``, where none can be taken for another.
     """
-    rows = docs.withColumn("_made", F.monotonically_increasing_id())
-    return number_rows(rows, [F.col("doc_id").asc_nulls_last(), F.col("_made")], "numbered").drop("_made")
+    rows = docs.select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("made"))
+    return number_rows(rows, [F.col("whole.doc_id").asc_nulls_last(), F.col("made")], "numbered").select("number", "whole")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +35,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group: the first by ``doc_id``."""
     rows = numbered(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "whole.text"), shingle_words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
-    return rows.join(first, "number", "left_semi").select(*docs.columns)
+    return rows.join(first, "number", "left_semi").select("whole.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +47,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that a cut splits goes with the removed passage.
     """
     rows = numbered(docs)
-    cut = suffix_dedup.remove_repeats(rows.select(F.col("number").alias("doc_id"), "text"), 50)
+    cut = suffix_dedup.remove_repeats(rows.select(F.col("number").alias("doc_id"), "whole.text"), 50)
     kept = cut.select(F.col("doc_id").alias("number"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), F.col("kept").cast("string").alias("loose"))
     text = F.coalesce("whole", F.replace(F.make_valid_utf8("loose"), F.lit("�"), F.lit("")))
     cleaned = kept.select("number", text.alias("text")).where(F.col("text").rlike("\\S"))
-    rest = rows.drop("text", "n_chars")
-    return cleaned.join(rest, "number").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.join(rows, "number").select(*[changed.get(c, F.col("whole")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
