@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from emporium.llm.tables import store, text_slices
 from emporium.llm.url_filters import url_parts
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+|[^>=]++)*+"
+"""What stands between a tag's name and its end. As in browsers, only quotes after an equals sign hide a ``>``."""
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b{ATTRIBUTES}>.*?(?:</\1\b[^>]*>|\Z)|<(/?)([a-z][a-z0-9]*)({ATTRIBUTES})>|<[!?/][^>]*>", re.I | re.S)
+ATTRIBUTE = re.compile(r"([^\s/=]++)\s*+(?:=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S*+)))?+")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -36,8 +38,13 @@ ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog",
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
 """Elements, and words of class, id or role, that hint at what isn't part of an article."""
 WORD_ENDS = re.compile(r"[_-]+")
-ABOUT_OTHERS = {"has", "no", "with", "without"}
-"""First words of names such as ``has-sidebar``, which tell of another element."""
+PLACES = {"area", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "links", "list", "main", "outer", "page", "primary", "right", "secondary", "section", "site", "slot", "top", "wrapper"}
+"""Words that may stand beside a hint in a name: ``site-footer`` is one, but not ``has-sidebar`` or ``related-work``."""
+CONTENT = {"article", "body", "html", "main", "blockquote", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "table"}
+"""Elements whose names are no hint."""
+HEADING = re.compile(r"/h[1-6](?![^./])")
+BELOW_HEADING = re.compile(r"(?:/(?:p|ul|ol|dl|table|blockquote|figure|pre)(?![^./]).*)?", re.S)
+"""Where in a path a heading stands, and what may follow the heading's parent in the path of the text below it."""
 LEAST_ARTICLE = 200
 """Next to text without hints, an element needs so many characters to overrule its hint."""
 
@@ -48,11 +55,11 @@ class Element:
     __slots__ = ("tag", "path", "link", "hinted", "outer", "headed")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
-        names = " ".join(sorted({w for m in NAMES.findall(attributes) for w in "".join(m).lower().split()})) if attributes else ""
+        names = " ".join(sorted({w for name, *value in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role") for w in "".join(value).lower().split()})) if attributes else ""
         own = f"{tag}.{names}" if names else tag
         self.tag, self.path = tag, f"{parent.path}/{own}" if parent else own
         self.link = tag == "a" or bool(parent and parent.link)
-        named = tag not in ("body", "html", "article", "main") and any(ASIDE_NAMES.intersection(w) and w[0] not in ABOUT_OTHERS for w in map(WORD_ENDS.split, names.split()))
+        named = bool(names) and tag not in CONTENT and any(w & ASIDE_NAMES and w <= ASIDE_NAMES | PLACES for w in map(set, map(WORD_ENDS.split, names.split())))
         header = tag == "header" and "/article" not in self.path and "/main" not in self.path
         self.outer = parent.hinted if parent else None
         self.hinted = self if tag in ASIDE or named or header else self.outer
@@ -192,10 +199,29 @@ def template_texts(tokens: DataFrame, min_pages: int = 4) -> DataFrame:
     return nested.groupBy("host").agg(F.array_sort(F.collect_set("text")).alias("fixed"))
 
 
+def without_template(blocks: list[tuple[Element, str]], fixed: set[int]) -> list[tuple[Element, str]]:
+    """The blocks that are not the template's.
+
+    Articles of a host may share headings, such as "Introduction". These stay where text of the page's
+    own stands right below them.
+    """
+    kept, below = [], None
+    for element, text in reversed(blocks):
+        heading = HEADING.search(element.path)
+        if text_key(element.path, text) not in fixed:
+            kept.append((element, text))
+            below = below if heading else element.path
+        elif not heading:
+            below = None
+        elif below and below.startswith(parent := element.path[: heading.start()]) and BELOW_HEADING.fullmatch(below, len(parent)):
+            kept.append((element, text))
+    return kept[::-1]
+
+
 def article(page: str, fixed: set[int]) -> str:
     """The blocks of a page that are neither the template's nor beside the article, one to a line."""
     blocks = parse(page)[1]
-    own = [(e, t) for e, t in blocks if text_key(e.path, t) not in fixed] if fixed else blocks
+    own = without_template(blocks, fixed) if fixed else blocks
     # Where nearly all text is on every page, the pages are copies of one article.
     if 10 * sum(len(t) for _, t in own) < sum(len(t) for (_, t), beside in zip(blocks, beside_article(blocks), strict=True) if not beside):
         own = blocks
@@ -206,7 +232,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The article of every page (``page_id``, ``url``, ``html``) as plain text.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks stand in page order, one to a line.
-    Text that the template of a host repeats is left out, and so are menus, headers, footers,
+    Text that the template of a host repeats is left out, but for headings above a page's own text, and so are menus, headers, footers,
     sidebars, notices, adverts, forms and comments, unless what is named so holds most of the
     page's text. A NULL or empty page has an empty text. Pages without a host are taken as one
     host; repeated rows come out as often as they come in.

@@ -172,6 +172,29 @@ def test_repeated_text_is_the_template(spark):
     assert extracted(spark, *bodies[:1] * 4) == [f"On this site\nFirst\nSecond\n{stories[0]}\nRead more\nBox\nEnd 0"] * 4
 
 
+def test_headings_that_articles_share_stay(spark):
+    stories = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(4)]
+    bodies = [f"<h1>Site</h1><div><h2>On this site</h2><ul><li>First</ul></div><article><h2>Introduction</h2><p>{s}</p><h2>References</h2><ol><li><a href=/>Book {i}</a></ol></article>" for i, s in enumerate(stories)]
+    assert extracted(spark, *bodies) == [f"Introduction\n{s}\nReferences\nBook {i}" for i, s in enumerate(stories)]
+
+
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ('<div class="related-work"><p>Others</p></div>', "Others"),
+        ('<section id="comment-on-policy">Law</section>', "Law"),
+        ('<figure class="banner">Flag</figure>', "Flag"),
+        ('<div class="site-footer">Us</div><div data-id="menu" title="class=menu">Meal</div>', "Meal"),
+        ("<a title=it's href=x>One</a> isn't", "One isn't"),
+        ('<img alt="5" monitor">Screen<img alt="a > b">', "Screen"),
+        ("2 < 3 <p title='>'>and <b>4</b>", "2 < 3\nand 4"),
+    ],
+)
+def test_markup_inside_an_article(body, text):
+    story = "word " * 60
+    assert html_extraction.article(f"<article><p>{story}</p>{body}</article>", set()) == f"{story.strip()}\n{text}"
+
+
 def test_scores(spark):
     first, second = made_texts(6, 2, 400)
     pick = random.Random(7)
