@@ -21,8 +21,8 @@ from emporium.llm.tables import text_slices
 BLOCK_BYTES = 4 << 20
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Store ``doc_id`` and ``text`` of all documents as blocks of about ``block_bytes``.
+def gather_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents as blocks of about ``block_bytes``.
 
     Returns ``block``, ``ids`` (64-bit integers), ``ends`` (where each document's bytes end, 64-bit)
     and ``data`` (UTF-8). A longer document has a block to itself; NULL texts count as empty.
@@ -48,8 +48,12 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         if texts:
             yield made()
 
-    spark, name = docs.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, ids binary, ends binary, data binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, ids binary, ends binary, data binary")
+
+
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Store ``blocks`` bucketed by their number."""
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks.write.bucketBy(tasks, "block").option("compression", "zstd").option("path", f"{work_root(spark)}/{name}").saveAsTable(name)
     stored = spark.table(name)
@@ -58,6 +62,11 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return stored
 
 
+def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents' texts as stored blocks."""
+    return store_blocks(gather_blocks(docs, block_bytes))
+
+
 def join_blocks(blocks: DataFrame, *found: DataFrame) -> DataFrame:
     """``blocks`` with what was found for each: frames of ``block`` and one more column, one row a block."""
     for each in found:

@@ -211,6 +211,40 @@ def test_scores(spark):
     assert sum(rows[i]["score"] for i in held) > sum(rows[i]["base_score"] for i in held) + len(held)
 
 
+def test_scores_of_one_class_by_brute_force(spark):
+    texts = [*made_texts(16, 60, 30), "", None, "Never seen", "never seen either"]
+    rows = class_language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(3), classes=1, seeds=5, prior=20.0).collect()
+    tokens = {i: [*(t or "").encode().translate(simhash.LOWER).split(), None] for i, t in enumerate(texts)}
+    learned = [t for i, t in tokens.items() if crc32(str(i).encode()) % 5 != 1]
+    counts = Counter(w for t in learned for w in t)
+    steps = Counter((a is None, b is None) for t in learned for a, b in zip([None, *t], t, strict=False))
+    once = Counter(a is None for t in learned for a, b in zip([None, *t], t, strict=False) if b is not None and counts[b] == 1)
+    total = sum(counts.values())
+
+    def chance(a: str | None, b: str | None) -> float:
+        known = a is None or counts[a] > 0
+        after = sum(steps[a is None, x] for x in (True, False)) if known else 0
+        new = ((once[a is None] if known else 0) + 20 * once.total() / total + 0.5) / (after + 21)
+        if not counts[b]:
+            return new
+        size = counts[None] if b is None else total - counts[None]
+        return ((steps[a is None, b is None] if known else 0) + 20 * size / total) / (after + 20) * (1 - new) * counts[b] / size
+
+    expected = {i: sum(math.log10(chance(a, b)) for a, b in zip([None, *t], t, strict=False)) for i, t in tokens.items()}
+    assert {r["doc_id"]: r["score"] for r in rows} == pytest.approx(expected)
+
+
+def test_sweeps_move_words_beyond_the_first(spark):
+    pick = random.Random(17)
+    kinds = [[f"{k}{i}" for i in range(60)] for k in "abc"]
+    texts = [" ".join(pick.choice(kinds[j % 3]) for j in range(60)) for _ in range(200)]
+    scores = [class_language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), DOCS), classes=3, seeds=12, sweeps=n).where("held_out").groupBy().sum("score").first()[0] for n in (0, 3)]
+    # Knowing the next word's kind leaves one word of 60.
+    assert scores[1] > scores[0]
+    held = sum(crc32(str(i).encode()) % 5 == 1 for i in range(200))
+    assert scores[1] == pytest.approx(-held * 60 * math.log10(60), rel=0.05)
+
+
 @pytest.mark.parametrize("operator", [suffix_dedup.remove_repeats, simhash.near_duplicates, sharding.assign_shards, class_language_model.score_texts])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
