@@ -33,6 +33,8 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0xFF5
 """Bytes hashed for a minimizer, and odd numbers that spread the hashes."""
 BUCKET_BYTES, CROWDED_BYTES = 2 << 20, 12 << 20
 """Text that a bucket is meant for, and the size of its distinct stretches from which it is split."""
+BATCH_BYTES = 4 << 20
+"""Text after which a block's rows are passed on."""
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -296,6 +298,12 @@ def earlier_owners(texts: DataFrame, length: int) -> DataFrame:
     return texts.groupBy("bucket").applyInArrow(run, "block long, runs binary").where("octet_length(runs) > 0")
 
 
+def sent_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Texts that a block sends to several buckets, as one batch."""
+    kinds = [pa.int64()] * 3 + [pa.binary()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["block", "bucket", "base", "lengths", "owners", "data"])
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in an earlier document.
 
@@ -331,8 +339,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            for bucket, base, lengths, owners, data in reopened(row).sent():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "bucket": pa.array([bucket], pa.int64()), "base": pa.array([base], pa.int64()), "lengths": [lengths], "owners": [owners], "data": [data]})
+            held, size = [], 0
+            for sent in reopened(row).sent():
+                held.append((row["block"], *sent))
+                size += len(sent[-1])
+                if size > BATCH_BYTES:
+                    yield sent_batch(held)
+                    held, size = [], 0
+            if held:
+                yield sent_batch(held)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
