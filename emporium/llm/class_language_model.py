@@ -18,8 +18,9 @@ hashes, and blocks list their words in the same order, so answers fit together w
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 from zlib import crc32
 
 import numpy as np
@@ -55,16 +56,19 @@ def index_words(blocks: DataFrame) -> DataFrame:
             data = row["data"].translate(LOWER)
             docs = [data[a:b].split() for a, b in zip([0, *ends], ends, strict=False)]
             flat = list(chain.from_iterable(docs))
-            hashes = {w: crc32(w) for w in set(flat)}
-            words = sorted(hashes, key=lambda w: (hashes[w], w))
-            place = dict(zip(words, range(len(words)), strict=True))
+            place: dict[bytes, int] = defaultdict(count().__next__)
+            found = np.fromiter(map(place.__getitem__, flat), "i4", len(flat))
+            hashes = np.fromiter(map(crc32, place), "u4", len(place))
+            order = np.argsort(hashes, kind="stable")
+            rank = np.empty(len(order), "i4")
+            rank[order] = np.arange(len(order))
+            words = list(place)
             stops = np.cumsum([len(d) + 1 for d in docs])
             tokens = np.full(stops[-1], len(words), "i4")
             inner = np.ones(len(tokens), bool)
             inner[stops - 1] = False
-            tokens[inner] = np.fromiter(map(place.__getitem__, flat), "i4", len(flat))
-            own = np.fromiter((hashes[w] for w in words), "u4", len(words))
-            yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "ids": [row["ids"]], "stops": [stops.tobytes()], "tokens": [tokens.tobytes()], "hashes": [own.tobytes()], "words": [b" ".join(words)]})
+            tokens[inner] = rank[found]
+            yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]], pa.int64()), "ids": [row["ids"]], "stops": [stops.tobytes()], "tokens": [tokens.tobytes()], "hashes": [hashes[order].tobytes()], "words": [b" ".join([words[i] for i in order.tolist()])]})
 
     return blocks.mapInArrow(run, "block long, ids binary, stops binary, tokens binary, hashes binary, words binary")
 
@@ -267,11 +271,11 @@ def move_words(blocks: DataFrame, classes: Classes, pairs: np.ndarray, folds: in
             for side, x in enumerate((own.previous(now), np.append(now[1:], END))):
                 near[:, side * size : (side + 1) * size] = np.bincount(own.tokens[used] * size + x[used], minlength=len(numbers) * size).reshape(-1, size)
             word, code = np.nonzero(near)
-            count, ends = near[word, code], np.searchsorted(word, np.arange(len(numbers) + 1))
+            times, ends = near[word, code], np.searchsorted(word, np.arange(len(numbers) + 1))
             asked = []
             for bucket, some in by_bucket(np.frombuffer(row["hashes"], "u4"), buckets):
                 part = slice(ends[some.start], ends[some.stop])
-                asked.append((bucket, numbers[some].tobytes(), numbers[word[part]].tobytes(), code[part].astype("u2").tobytes(), count[part].tobytes()))
+                asked.append((bucket, numbers[some].tobytes(), numbers[word[part]].tobytes(), code[part].astype("u2").tobytes(), times[part].tobytes()))
             if asked:
                 columns = [[row["block"]] * len(asked), *zip(*asked, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.binary()] * 4, strict=True)], ["block", "bucket", "numbers", "word", "code", "n"])
@@ -342,10 +346,10 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, classes: int | N
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            own, kind, count = Tokens(row, folds, fold), kinds(row), np.append(np.frombuffer(row["totals"], "i8"), n_ends)
-            within = np.where(count > 0, np.log10(np.maximum(count, 1) / np.maximum(tokens[kind], 1)), 0.0)
-            now = np.where(count > 0, kind, size)[own.tokens]
-            values = ((count > 0).astype("i8")[own.tokens], (np.log10(count + 0.5) - base)[own.tokens], within[own.tokens] + chance[own.previous(now), now])
+            own, kind, total = Tokens(row, folds, fold), kinds(row), np.append(np.frombuffer(row["totals"], "i8"), n_ends)
+            within = np.where(total > 0, np.log10(np.maximum(total, 1) / np.maximum(tokens[kind], 1)), 0.0)
+            now = np.where(total > 0, kind, size)[own.tokens]
+            values = ((total > 0).astype("i8")[own.tokens], (np.log10(total + 0.5) - base)[own.tokens], within[own.tokens] + chance[own.previous(now), now])
             sums = [np.add.reduceat(x, own.starts) for x in values]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own.ids, own.held_out, own.stops - own.starts, *sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
