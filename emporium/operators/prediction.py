@@ -71,7 +71,8 @@ def recommend(purchases: DataFrame, k: int = 10, rank: int = 8) -> DataFrame:
     least squares on what was bought, not how often. Few factors, held small, keep customers with few
     purchases near what is popular among their like.
     """
-    model = ALS(rank=rank, maxIter=10, regParam=1.0, alpha=1.0, implicitPrefs=True, userCol="customer", itemCol="product", ratingCol="bought", seed=7).fit(
+    # Each customer's factors are sent to every block of products they bought from, in each iteration.
+    model = ALS(rank=rank, numItemBlocks=3, maxIter=10, regParam=1.0, alpha=1.0, implicitPrefs=True, userCol="customer", itemCol="product", ratingCol="bought", seed=7).fit(
         purchases.withColumn("bought", F.lit(1.0))
     )
     tastes = model.userFactors.select(F.col("id").alias("customer"), F.col("features").alias("taste"))

@@ -106,9 +106,13 @@ def recommend_products(spark: SparkSession, data_dir: str, k: int = 10, held_out
     """
     run = new_run_dir(spark, "recommendations")
     fact, _, _ = star_schema(spark, data_dir)
-    pairs = fact.where("customer_id is not null and product_id is not null").groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_date"))
+    # Kept together by customer, so that listing the customers exchanges each of them once.
+    pairs = fact.where("customer_id is not null and product_id is not null").repartition("customer_id").groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_date"))
     save_table(pairs, f"{run}/purchases")
-    purchases, customers, products = prediction.numbered_purchases(spark.read.schema(pairs.schema).parquet(f"{run}/purchases"))
+    numbered, customers, products = prediction.numbered_purchases(spark.read.schema(pairs.schema).parquet(f"{run}/purchases"))
+    # Stored as numbers, since every step below reads the purchases again and ids take most of their space.
+    save_table(numbered.select("customer", "product", "first_date"), f"{run}/numbered")
+    purchases = spark.read.schema("customer int, product int, first_date date").parquet(f"{run}/numbered")
 
     later = F.coalesce(F.col("first_date") >= F.lit(held_out_from), F.lit(True))
     before, after = purchases.where(~later), purchases.where(later).join(purchases.where(~later).select("customer"), "customer", "left_semi")

@@ -76,6 +76,18 @@ def test_recommendations_meet_their_quality_bar(spark, sf001):
     assert quality["pairs_in_order"] >= 0.7 and abs(quality["mean_probability"] - quality["bought_again"]) <= 0.05
 
 
+def test_recommendations_learn_from_stored_numbers(spark, sf001, monkeypatch):
+    plans, recommend = [], prediction.recommend
+
+    def noted(purchases, k):
+        plans.append(purchases._jdf.queryExecution().optimizedPlan().toString())
+        return recommend(purchases, k)
+
+    monkeypatch.setattr(prediction, "recommend", noted)
+    assert customers.recommend_products(spark, sf001).count()
+    assert len(plans) == 2 and not any("Join" in p or "customer_id" in p for p in plans)
+
+
 def test_roles_see_granted_regions_only(spark):
     rows = spark.createDataFrame([(i, r) for i, r in enumerate(["North", " north", "SOUTH", None, "East"])], "id int, region string")
     grants = [("a", "North"), ("a", " NORTH "), ("b", "South")]
