@@ -1,31 +1,33 @@
-"""Stored tables that change by key: an upsert rewrites only the partitions that its rows fall into.
+"""Stored tables that change by key: an upsert writes only its own rows, whatever the table holds.
 
-Each upsert is a numbered or named step. It writes the new rows of the partitions it touches to a folder
-of its own, and then one small file that tells where every partition's rows now are. That file is
-what makes the step count: a step that stops earlier leaves the table as it was, and repeating a
-finished step changes nothing. Earlier versions of a partition stay on disk for readers that
-began before; nothing here deletes them.
+Each upsert is a numbered or named step. It writes its rows to a folder of its own, lists the keys among them
+that were stored before, and then writes one small file that tells which steps hold each partition's
+rows. That file is what makes the step count: a step that stops earlier leaves the table as it was, and
+repeating a finished step changes nothing. Readers leave out a row whose key a later step lists. Replaced
+rows stay on disk for readers that began before; nothing here deletes them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.sources.storage import names_in, read_text, write_text
+from emporium.sources.storage import exists, names_in, read_text, write_text
 
 
 @dataclass(frozen=True)
 class State:
-    """Where each partition's rows are after a step, and how many there are."""
+    """The step that last changed each partition and how many rows it has now; ``layers`` are all steps that hold some."""
 
     step: str = ""
     partitions: dict[str, tuple[str, int]] = field(default_factory=dict)
+    layers: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
@@ -42,18 +44,34 @@ def current_state(spark: SparkSession, root: str) -> State:
     if not steps:
         return State()
     stored = json.loads(read_text(spark, f"{root}/steps/{steps[-1]}.json"))
-    return State(steps[-1], {p["value"]: (p["step"], p["rows"]) for p in stored["partitions"]})
+    partitions = stored["partitions"]
+    return State(steps[-1], {p["value"]: (p["step"], p["rows"]) for p in partitions}, {p["value"]: p.get("layers", [p["step"]]) for p in partitions})
 
 
-def read_upserted(spark: SparkSession, root: str, schema: T.StructType, partition_col: str, state: State | None = None, values: Sequence[str] | None = None) -> DataFrame:
-    """The table's current rows, or only those of the partitions in ``values``; other files are not even listed."""
-    state = state or current_state(spark, root)
-    folders = [f"{root}/data/step={step}/{partition_col}={value}" for value, (step, n) in state.partitions.items() if n and (values is None or value in values)]
+def stored_rows(spark: SparkSession, root: str, schema: T.StructType, partition_col: str, state: State, values: Iterable[str]) -> DataFrame:
+    """All rows that steps have written for the partitions in ``values``, replaced ones too, with their ``step``."""
+    folders = [f"{root}/data/step={step}/{partition_col}={value}" for value in values for step in state.layers.get(value, [])]
+    schema = T.StructType([*schema.fields, T.StructField("step", T.StringType())])
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*folders).select(*schema.fieldNames())
 
 
+def read_upserted(spark: SparkSession, root: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """The table's current rows."""
+    state = current_state(spark, root)
+    rows = stored_rows(spark, root, schema, partition_col, state, state.partitions)
+    lists = [f"{root}/replaced/step={step}" for step in finished_steps(spark, root) if exists(spark, f"{root}/replaced/step={step}")]
+    if lists:
+        listed = spark.read.option("basePath", f"{root}/replaced").parquet(*lists)
+        keys = [c for c in listed.columns if c not in ("step", "replaced_by")]
+        last = listed.groupBy(*keys).agg(F.max("replaced_by").alias("replaced_by"))
+        last = last.select(*[F.col(k).alias(f"_{k}") for k in keys], "replaced_by")
+        same_key = reduce(Column.__and__, [F.col(k) == F.col(f"_{k}") for k in keys])
+        rows = rows.join(last, same_key & (F.col("step") < F.col("replaced_by")), "left_anti")
+    return rows.select(*schema.fieldNames())
+
+
 def upsert(rows: DataFrame, root: str, step: str, keys: Sequence[str], partition_col: str, notes: Mapping[str, object] | None = None) -> State:
     """Insert ``rows``, each replacing the stored row with the same ``keys``.
 
@@ -65,23 +83,26 @@ def upsert(rows: DataFrame, root: str, step: str, keys: Sequence[str], partition
     before = current_state(spark, root)
     if step in finished_steps(spark, root):
         return before
-    # Stored once, as its keys, counts and rows are all needed.
-    rows.write.mode("overwrite").parquet(f"{root}/incoming/step={step}")
-    new = spark.read.schema(schema).parquet(f"{root}/incoming/step={step}")
-    value = F.col(partition_col).cast("string")
-    arrived = {r["value"]: r["count"] for r in new.groupBy(value.alias("value")).count().collect()}
-    after = dict(before.partitions)
-    if arrived:
-        kept = read_upserted(spark, root, schema, partition_col, before, list(arrived)).join(new.select(*keys), list(keys), "left_anti")
-        merged = kept.select(*schema.fieldNames()).unionByName(new).hint("rebalance", partition_col)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{root}/data/step={step}")
-        written = spark.read.schema(schema).parquet(f"{root}/data/step={step}").groupBy(value.alias("value")).count()
-        after |= {r["value"]: (step, r["count"]) for r in written.collect()}
-    state = State(step, after)
-    inserted = state.rows - before.rows
-    counts = {"inserted_rows": inserted, "replaced_rows": sum(arrived.values()) - inserted, "stored_rows": state.rows}
-    partitions = [{"value": v, "step": s, "rows": n} for v, (s, n) in sorted(after.items())]
-    write_text(spark, f"{root}/steps/{step}.json", json.dumps({"step": step, **counts, **(notes or {}), "partitions": partitions}))
+    rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(f"{root}/data/step={step}")
+    new = spark.read.schema(schema).parquet(f"{root}/data/step={step}")
+    value = F.col(partition_col).cast("string").alias("value")
+    arrived = {r["value"]: r["count"] for r in new.groupBy(value).count().collect()}
+    replaced: dict[str, int] = {}
+    if any(v in before.layers for v in arrived):
+        # Only keys are compared, and those of a small step are sent to the stored ones. A key may be stored several times.
+        stored = stored_rows(spark, root, schema, partition_col, before, arrived).select(*keys)
+        known = new.select(*dict.fromkeys([*keys, partition_col])).join(stored, list(keys)).distinct()
+        known.withColumn("replaced_by", F.lit(step)).write.mode("overwrite").parquet(f"{root}/replaced/step={step}")
+        known = spark.read.schema(known.schema).parquet(f"{root}/replaced/step={step}")
+        replaced = {r["value"]: r["count"] for r in known.groupBy(value).count().collect()}
+    partitions, layers = dict(before.partitions), dict(before.layers)
+    for v, n in arrived.items():
+        partitions[v] = (step, before.partitions.get(v, ("", 0))[1] + n - replaced.get(v, 0))
+        layers[v] = [*before.layers.get(v, []), step]
+    state = State(step, partitions, layers)
+    counts = {"inserted_rows": state.rows - before.rows, "replaced_rows": sum(replaced.values()), "stored_rows": state.rows}
+    listed = [{"value": v, "step": s, "rows": n, "layers": layers[v]} for v, (s, n) in sorted(partitions.items())]
+    write_text(spark, f"{root}/steps/{step}.json", json.dumps({"step": step, **counts, **(notes or {}), "partitions": listed}))
     return state
 
 

@@ -93,6 +93,18 @@ def test_upsert_leaves_other_partitions_alone(spark, tmp_path):
     assert {tuple(r) for r in table.collect()} == {(1, "a", "x"), (2, "b", "y"), (3, "b", "y")}
 
 
+def test_upsert_writes_only_its_own_rows(spark, tmp_path):
+    schema = "k int, v string, part string"
+    root, table = str(tmp_path), spark.createDataFrame([], schema).schema
+    upserts.upsert(spark.createDataFrame([(k, "a", "x") for k in range(100)], schema), root, "1", ["k"], "part")
+    upserts.upsert(spark.createDataFrame([(1, "b", "x"), (100, "b", "x")], schema), root, "2", ["k"], "part")
+    state = upserts.upsert(spark.createDataFrame([(1, "c", "x"), (2, "c", "x")], schema), root, "3", ["k"], "part")
+    assert [spark.read.parquet(f"{root}/data/step={s}").count() for s in (1, 2, 3)] == [100, 2, 2]
+    rows = upserts.read_upserted(spark, root, table, "part").collect()
+    assert len(rows) == state.rows == 101
+    assert {r["k"]: r["v"] for r in rows if r["v"] != "a"} == {1: "c", 2: "c", 100: "b"}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_live_windows_in_any_order(spark, tmp_path, monkeypatch, seed):
     rows = [r for day in made_events().values() for r in day]
