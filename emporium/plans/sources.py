@@ -39,9 +39,16 @@ CLICKSTREAM_LANDED = T.StructType(
 )
 
 
-def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt") -> None:
-    """Write one folder per landing date, ``<root>/<partition_col>=YYYY-MM-DD``, in the source format."""
-    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
+# Readers of CSV and JSON unpack gzip by themselves. Higher levels take several times as long for little less space.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+
+def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt", packed: bool = False) -> None:
+    """Write one folder per landing date, ``<root>/<partition_col>=YYYY-MM-DD``, in the source format.
+
+    ``packed`` files take a fraction of the space, but each is read by one task.
+    """
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).options(**(PACKED if packed else {}))
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(root)
     elif fmt == "json":
@@ -59,15 +66,15 @@ def read_drops(spark: SparkSession, root: str, fmt: str, schema: T.StructType) -
 
 
 def land_raw(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Land each entity as ``<root>/<entity>/dt=...`` drops in its source format; returns the folders."""
+    """Land each entity as packed ``<root>/<entity>/dt=...`` drops in its source format; returns the folders."""
     folders = {}
     for entity, df in tables.items():
         path = f"{root.rstrip('/')}/{entity}"
         if entity == "clickstream":
             out = df.withColumn("dt", landing_date_from_path("source_file"))
-            write_drops(out, path, "json")
+            write_drops(out, path, "json", packed=True)
         else:
-            write_drops(df, path, ENTITY_FORMAT[entity])
+            write_drops(df, path, ENTITY_FORMAT[entity], packed=True)
         folders[entity] = path
     return folders
 

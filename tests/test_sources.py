@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 from collections import Counter
 
 import pytest
 
 from emporium.operators.clean import handle_nulls
-from emporium.plans.sources import read_drops, write_drops
+from emporium.plans.sources import land_raw, read_drops, write_drops
 from emporium.schemas import CUSTOMERS_CSV
 from emporium.sources.files import load_manifest, read_evolving, read_latest_partition, scan_partition
 
@@ -29,6 +30,16 @@ def test_csv_drops_round_trip(spark, tmp_path):
     assert Counter(map(tuple, handle_nulls(back).select(*df.columns).collect())) == expected
 
 
+def test_landed_drops_are_packed_and_read_back_equal(spark, tmp_path):
+    df = spark.createDataFrame(ODD_CUSTOMERS, "customer_id string, name string, email string, phone string, city string, dt date")
+    folder = land_raw(spark, {"customers": df}, str(tmp_path))["customers"]
+    files = list(tmp_path.glob("customers/dt=*/part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+    assert all(gzip.open(f, "rt").readline().startswith("customer_id,name") for f in files)
+    back = handle_nulls(read_drops(spark, folder, "csv", CUSTOMERS_CSV)).select(*df.columns)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, handle_nulls(df).collect()))
+
+
 def test_latest_partition_reads_only_its_folder(spark, tmp_path):
     df = spark.createDataFrame([(1, dt.date(2026, 7, 9)), (2, dt.date(2026, 7, 10)), (3, dt.date(2026, 7, 10))], "n int, dt date")
     df.write.partitionBy("dt").parquet(str(tmp_path / "t"))
