@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from emporium.config import sized_broadcast
+
 FAILED_RULE = "failed_rule"
 ROW_ID = "_row_id"
 
@@ -151,12 +153,14 @@ def _start(df: DataFrame) -> DataFrame:
     return df.withColumn(FAILED_RULE, F.lit(None).cast("string"))
 
 
-def tag_duplicates(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def tag_duplicates(df: DataFrame, keys: Sequence[str], name: str, stored: bool = False) -> DataFrame:
     """Among rows not yet rejected, keep the smallest row id per key and tag the rest.
 
     NULL keys compare equal.  Rows already rejected by an earlier rule are
     not seen and cannot push out another copy.  Only keys that have copies are
     joined back, so the joined side stays small however many keys there are.
+    If the rows are ``stored``, those keys are counted first, and few of them
+    are sent to the rows, which then stay where they are.
     """
     df = with_row_id(_start(df))
     keys = list(keys)
@@ -167,6 +171,8 @@ def tag_duplicates(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         .where("_copies > 1")
         .select(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)], "_winner")
     )
+    if stored:
+        winners = sized_broadcast(winners)
     cond = None
     for i, k in enumerate(keys):
         c = df[k].eqNullSafe(winners[f"_wk{i}"])
@@ -239,6 +245,7 @@ def apply_rules(
     rules: Sequence[Rule],
     reference_dfs: Mapping[str, DataFrame] | None = None,
     prior_keys: Mapping[str, DataFrame] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Tag each row with the name of the first rule it fails, or NULL.
 
@@ -246,7 +253,8 @@ def apply_rules(
     ones, all inside one lazy plan.  ``reference_dfs`` maps a parent table
     name to its curated rows for referential rules.  ``prior_keys`` maps a
     unique column to keys curated by earlier runs, which then fail the
-    uniqueness rule too.  An unknown check raises.
+    uniqueness rule too.  ``stored`` tells that ``df`` is persisted, with its
+    row id, and cheap to read several times.  An unknown check raises.
     """
     reference_dfs = reference_dfs or {}
     prior_keys = prior_keys or {}
@@ -259,7 +267,7 @@ def apply_rules(
         elif rule.check == UNIQUENESS:
             if rule.column in prior_keys:
                 tagged = tag_seen_keys(tagged, rule.column, prior_keys[rule.column], rule.name)
-            tagged = tag_duplicates(tagged, [rule.column], rule.name)
+            tagged = tag_duplicates(tagged, [rule.column], rule.name, stored)
         elif rule.check == REFERENTIAL:
             table, column = rule.parent
             if table not in reference_dfs:

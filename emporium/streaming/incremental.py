@@ -16,11 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.quality import DEFAULT_RULES, FAILED_RULE, REFERENTIAL, UNIQUENESS, Rule, apply_rules, rules_for_table
+from emporium.config import sized_broadcast
+from emporium.operators.quality import DEFAULT_RULES, FAILED_RULE, REFERENTIAL, UNIQUENESS, Rule, apply_rules, rules_for_table, with_row_id
 from emporium.plans.curation import prepare
 from emporium.schemas import ENTITIES, ENTITY_FORMAT, ENTITY_SOURCE_SCHEMA
 from emporium.sources.sinks import write_split
@@ -56,22 +58,40 @@ def _file_stream(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     )
 
 
+def keys_met(curated: DataFrame, key: str, rows: DataFrame, column: str) -> DataFrame:
+    """The curated values of ``key`` that ``rows`` have in ``column``, persisted.
+
+    A drop is small beside all that was curated before it, so its keys go to the curated ones. Only if there are
+    too many to send are both sides shuffled; the curated keys are then neither sorted nor collected.
+    """
+    asked = rows.select(F.col(column).alias("_asked")).where("_asked is not null").distinct().hint("shuffle_hash")
+    sent = sized_broadcast(asked)
+    met = curated.select(key).join(sent, F.col(key) == F.col("_asked"), "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    # Of few keys, only few can be met.
+    return met if sent is asked else F.broadcast(met)
+
+
 def _curate_batch(spark: SparkSession, out: str, entity: str, rules: Sequence[Rule]):
     def run(batch: DataFrame, batch_id: int) -> None:
+        # The drop's text is parsed once; all rules read the stored rows.
+        rows = with_row_id(prepare(batch, entity)).persist(StorageLevel.MEMORY_AND_DISK)
         prior = {}
         refs = {}
-        for r in rules:
-            if r.check == UNIQUENESS:
-                prior[r.column] = curated_so_far(spark, out, "curated", entity, exclude_batch=batch_id).select(r.column)
-            if r.check == REFERENTIAL:
-                parent, column = r.parent
-                refs[parent] = curated_so_far(spark, out, "curated", parent).select(column)
-        tagged = apply_rules(prepare(batch, entity), rules, refs, prior)
-        write_split(
-            tagged,
-            f"{out}/curated/{entity}/batch={batch_id}",
-            f"{out}/quarantine/{entity}/batch={batch_id}",
-        )
+        try:
+            for r in rules:
+                if r.check == UNIQUENESS:
+                    prior[r.column] = keys_met(curated_so_far(spark, out, "curated", entity, exclude_batch=batch_id), r.column, rows, r.column)
+                if r.check == REFERENTIAL:
+                    parent, column = r.parent
+                    refs[parent] = keys_met(curated_so_far(spark, out, "curated", parent), column, rows, r.column)
+            write_split(
+                apply_rules(rows, rules, refs, prior, stored=True),
+                f"{out}/curated/{entity}/batch={batch_id}",
+                f"{out}/quarantine/{entity}/batch={batch_id}",
+            )
+        finally:
+            for stored in (rows, *prior.values(), *refs.values()):
+                stored.unpersist()
         _record_metrics(spark, out, entity, batch_id)
 
     return run
