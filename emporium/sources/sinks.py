@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from emporium.operators.quality import FAILED_RULE, ROW_ID
 
+# Long text ids fill most of a table; this codec stores them in less space than Spark's default.
+TABLE_CODEC = "zstd"
+
 
 def write_partitioned(df: DataFrame, root: str, partition_cols: Sequence[str] = ("dt",), mode: str = "overwrite") -> None:
     """Replace (or append to) a Parquet table partitioned by ``partition_cols``.
@@ -88,7 +91,7 @@ def write_split(
 
 def save_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Create or replace a Parquet table, schema included."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", TABLE_CODEC)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.schemas import BRONZE_COLUMNS, CLICKSTREAM_JSON
+from emporium.sources.sinks import TABLE_CODEC
 from emporium.sources.storage import exists, read_text, write_text
 
 # Landed records carry the raw event fields; the audit fields are filled from
@@ -65,6 +66,7 @@ def ingest_bronze(
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
+        .option("compression", TABLE_CODEC)
         .trigger(availableNow=True)
         .start(target)
     )
