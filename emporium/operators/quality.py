@@ -278,6 +278,21 @@ def apply_rules(
     return tagged
 
 
+def failed_rows(
+    df: DataFrame,
+    rules: Sequence[Rule],
+    reference_dfs: Mapping[str, DataFrame] | None = None,
+    prior_keys: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Row id and first failed rule of each row that fails one; ``df`` is persisted, with its row id.
+
+    Only the columns that the rules check are exchanged, however wide the rows are.
+    """
+    checked = df.select(ROW_ID, *dict.fromkeys(r.column for r in rules))
+    tagged = apply_rules(checked, rules, reference_dfs, prior_keys, stored=True)
+    return tagged.where(F.col(FAILED_RULE).isNotNull()).select(ROW_ID, FAILED_RULE)
+
+
 def surviving_keys(df: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame | None:
     """The distinct keys that pass ``rules``, computed without tagging rows.
 

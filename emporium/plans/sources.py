@@ -43,6 +43,10 @@ CLICKSTREAM_LANDED = T.StructType(
 PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
+# A value may hold line breaks, so each CSV file is read by one task; bounded files are read side by side.
+CSV_FILE_ROWS = 100_000
+
+
 def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt", packed: bool = False) -> None:
     """Write one folder per landing date, ``<root>/<partition_col>=YYYY-MM-DD``, in the source format.
 
@@ -50,7 +54,7 @@ def write_drops(df: DataFrame, root: str, fmt: str, partition_col: str = "dt", p
     """
     writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).options(**(PACKED if packed else {}))
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(root)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(root)
     elif fmt == "json":
         writer.options(**JSON_OPTIONS).json(root)
     else:

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.config import sized_broadcast
 from emporium.operators.quality import FAILED_RULE, ROW_ID
 
 # Long text ids fill most of a table; this codec stores them in less space than Spark's default.
@@ -89,6 +90,16 @@ def write_split(
         tagged.unpersist()
 
 
+def write_judged(rows: DataFrame, failed: DataFrame, curated_root: str, quarantine_root: str) -> None:
+    """Write persisted ``rows`` to the curated table, and those whose row id ``failed`` lists to quarantine, with their rule.
+
+    Rows that fail are few as a rule; their ids are then sent to the rows, which stay where they are.
+    """
+    listed = sized_broadcast(failed)
+    write_partitioned(rows.join(listed, ROW_ID, "left_anti").drop(ROW_ID), curated_root)
+    write_partitioned(rows.join(listed, ROW_ID).drop(ROW_ID), quarantine_root)
+
+
 def save_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Create or replace a Parquet table, schema included."""
     writer = df.write.mode("overwrite").option("compression", TABLE_CODEC)
