@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 from emporium.operators.quality import DEFAULT_RULES, FAILED_RULE, REFERENTIAL, UNIQUENESS, Rule, rules_for_table, tag_missing_parent, tag_seen_keys, union_quarantine
 from emporium.schemas import ENTITIES
 from emporium.sources.storage import exists, names_in, write_text
-from emporium.streaming.incremental import curated_so_far
+from emporium.streaming.incremental import curated_so_far, keys_to_check
 
 REPORT = "table_name string, dt date, rechecked_rows bigint, released_rows bigint, remaining_rows bigint"
 
 
-def recheck(rejected: DataFrame, rules: Sequence[Rule], parents: dict[str, DataFrame], curated: DataFrame) -> DataFrame:
+def recheck(rejected: DataFrame, rules: Sequence[Rule], parents: dict[str, DataFrame], seen: dict[str, DataFrame]) -> DataFrame:
     """Tag quarantined rows that still fail; NULL in ``failed_rule`` means that a row may be released.
 
     The keys that the table's rules declare unique stay so: a row fails if its key is curated by now, and of
-    several rows with one key only that with the earliest ``dt`` passes.
+    several rows with one key only that with the earliest ``dt`` passes. ``parents`` has the curated parents'
+    keys by rule name, ``seen`` those of the table itself by column.
     """
     tagged = rejected.withColumn("_rejected_by", F.col(FAILED_RULE)).withColumn(FAILED_RULE, F.lit(None).cast("string"))
     for rule in rules:
         if rule.check == REFERENTIAL:
-            parent, column = rule.parent
-            tagged = tag_missing_parent(tagged, rule.column, parents[parent], column, rule.name)
+            tagged = tag_missing_parent(tagged, rule.column, parents[rule.name], rule.parent[1], rule.name)
     for rule in rules:
         if rule.check == UNIQUENESS:
-            tagged = tag_seen_keys(tagged, rule.column, curated, rule.name)
+            tagged = tag_seen_keys(tagged, rule.column, seen[rule.column], rule.name)
             key, order = F.col(rule.column), F.struct("dt", "_id")
             first = tagged.where(F.col(FAILED_RULE).isNull()).groupBy(key.alias("_key")).agg(F.min(order).alias("_first"))
             later = F.col(FAILED_RULE).isNull() & (order != F.col("_first"))
@@ -45,14 +45,19 @@ def recheck(rejected: DataFrame, rules: Sequence[Rule], parents: dict[str, DataF
 def plan_release(spark: SparkSession, out: str, entity: str, rules: Sequence[Rule], plan: str) -> None:
     """Store which rejected rows of an entity move, which stay, and the report; then mark the plan as ready."""
     quarantine = curated_so_far(spark, out, "quarantine", entity)
-    curated = curated_so_far(spark, out, "curated", entity)
-    parents = {r.parent[0]: curated_so_far(spark, out, "curated", r.parent[0]) for r in rules if r.check == REFERENTIAL}
     by_parent = F.col(FAILED_RULE).isin([r.name for r in rules if r.check == REFERENTIAL])
     # Stored with an id before any join, so that exact copies are told apart in the same way everywhere.
     quarantine.where(by_parent).withColumn("_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{plan}/rejected")
     rejected = spark.read.parquet(f"{plan}/rejected")
-    checked = recheck(rejected, rules, parents, curated).withColumn("_released", F.col(FAILED_RULE).isNull())
-    checked.withColumn(FAILED_RULE, F.col("_rejected_by")).drop("_rejected_by", "_id").write.mode("overwrite").parquet(f"{plan}/checked")
+    # Rejected rows are few beside the curated ones, so only the keys that they have are looked up.
+    parents = {r.name: keys_to_check(curated_so_far(spark, out, "curated", r.parent[0]), r.parent[1], rejected, r.column) for r in rules if r.check == REFERENTIAL}
+    seen = {r.column: keys_to_check(curated_so_far(spark, out, "curated", entity), r.column, rejected, r.column) for r in rules if r.check == UNIQUENESS}
+    try:
+        checked = recheck(rejected, rules, parents, seen).withColumn("_released", F.col(FAILED_RULE).isNull())
+        checked.withColumn(FAILED_RULE, F.col("_rejected_by")).drop("_rejected_by", "_id").write.mode("overwrite").parquet(f"{plan}/checked")
+    finally:
+        for keys in (*parents.values(), *seen.values()):
+            keys.unpersist()
     checked = spark.read.parquet(f"{plan}/checked")
 
     counts = checked.groupBy("dt").agg(F.count("*").alias("rechecked_rows"), F.count_if("_released").alias("released_rows"))
