@@ -147,7 +147,8 @@ def changed_order_dates(old_fact: DataFrame, new_fact: DataFrame, old_products:
 
     before, after = (_category_of(p).select("product_id", F.struct("category").alias(name)) for p, name in ((old_products, "before"), (new_products, "after")))
     moved = before.join(after, "product_id", "full_outer").where(~F.col("before").eqNullSafe(F.col("after"))).select("product_id")
-    sold = new_fact.join(moved, "product_id", "left_semi").select("order_date")
+    # Few products move as a rule; they are then sent to the fact, whose rows stay where they are.
+    sold = new_fact.join(sized_broadcast(moved), "product_id", "left_semi").select("order_date")
     return changed.unionByName(sold).distinct()
 
 
@@ -155,9 +156,10 @@ def refresh_summary(summary: DataFrame, new_fact: DataFrame, dim_product: DataFr
     """Recompute the summary rows of ``dates`` from the new fact; keep every other date's rows.
 
     NULL order dates are matched null-safely.  The caller writes the result
-    to a new location, never over the summary it reads.
+    to a new location, never over the summary it reads.  ``dates`` is read
+    several times, so it is best stored; few dates are sent to the fact.
     """
-    d = dates.select(F.col("order_date").alias("_d"))
+    d = sized_broadcast(dates.select(F.col("order_date").alias("_d")))
     keep = summary.join(d, summary["order_date"].eqNullSafe(d["_d"]), "left_anti")
     touched = new_fact.join(d, new_fact["order_date"].eqNullSafe(d["_d"]), "left_semi")
     fresh = daily_revenue_by_category(touched, dim_product)

@@ -64,11 +64,14 @@ def tag_entities(
     raw: Mapping[str, DataFrame],
     rules: Sequence[Rule] = DEFAULT_RULES,
     entities: Sequence[str] = ENTITIES,
+    stored: bool = False,
 ) -> dict[str, DataFrame]:
     """Tag every raw row of each entity with its first failed rule, as lazy plans.
 
     Referential rules check against the parent's curated keys, built in the
-    same plan.
+    same plan.  ``stored`` tells that the raw rows carry their row id and can
+    be read several times; keys with copies are then counted at once, and few
+    of them are sent to the rows.
     """
     prepared: dict[str, DataFrame] = {}
     tagged: dict[str, DataFrame] = {}
@@ -84,7 +87,7 @@ def tag_entities(
                 refs[parent] = parent_keys(
                     prepared[parent], tagged.get(parent), rules_for_table(rules, parent), column
                 )
-        tagged[e] = apply_rules(prepared[e], rs, refs)
+        tagged[e] = apply_rules(prepared[e], rs, refs, stored=stored)
     return tagged
 
 
@@ -92,11 +95,12 @@ def curated_frames(
     raw: Mapping[str, DataFrame],
     rules: Sequence[Rule] = DEFAULT_RULES,
     entities: Sequence[str] = ENTITIES,
+    stored: bool = False,
 ) -> dict[str, DataFrame]:
-    """The valid rows of each entity, as lazy plans (no write)."""
+    """The valid rows of each entity, as lazy plans (no write); ``stored`` as in ``tag_entities``."""
     return {
         e: t.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE, ROW_ID)
-        for e, t in tag_entities(raw, rules, entities).items()
+        for e, t in tag_entities(raw, rules, entities, stored).items()
     }
 
 

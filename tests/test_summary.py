@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 
 from emporium.operators import warehouse as wh
+from emporium.plans.curation import curated_frames
 from emporium.plans.warehouse import revenue_by_category_from_summary, stored_daily_revenue
 from emporium.schemas import FACT_SCHEMA, RAW_TABLE
-from emporium.sources.tables import read_table
+from emporium.sources.tables import read_entities, read_table
 
 
 def fact_of(spark, lines: list[tuple[int | None, str, float]]):
@@ -30,6 +31,31 @@ def test_refresh_covers_changed_rows_and_moved_products(spark):
     assert Counter(map(tuple, refreshed.collect())) == Counter(map(tuple, rebuilt.select(*refreshed.columns).collect()))
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refresh_sends_changed_dates_to_the_fact(spark):
+    new, products = fact_of(spark, [(1, "p1", 1.0), (2, "p2", 2.0)]), spark.createDataFrame([("p1", "toys"), ("p2", None)], "product_id string, category string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dates = new.select("order_date").limit(1)
+        plan = plan_of(wh.refresh_summary(wh.daily_revenue_by_category(new, products), new, products, dates))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and not any("SortMergeJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+
+
+def test_stored_orders_stay_in_place_for_their_uniqueness_check(spark, sf001):
+    lazy, stored = (curated_frames(read_entities(spark, sf001), entities=("orders",), stored=s)["orders"] for s in (False, True))
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, lazy.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(stored.select("*"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_summary_is_stored_once_until_the_files_change(spark, sf001, tmp_path):
     for table in RAW_TABLE.values():
         read_table(spark, sf001, table).limit(2000).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
