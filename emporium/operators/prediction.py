@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,8 +137,9 @@ def repeat_probability(orders: DataFrame, as_of, horizon: int) -> DataFrame:
     if share in (None, 0.0, 1.0):
         return now.select("customer_id", F.lit(share or 0.0).alias("buy_probability"))
     model = LogisticRegression(labelCol="again", maxIter=50, regParam=1e-4).fit(vectors.transform(examples))
-    scored = model.transform(vectors.transform(now))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("buy_probability"))
+    # The fitted model keeps its session, which can't be sent to tasks once rows were observed in it; its weights can.
+    odds = sum((F.col(h) * float(w) for h, w in zip(HABITS, model.coefficients)), F.lit(0.0)) + model.intercept
+    return now.select("customer_id", (1 / (1 + F.exp(-odds))).alias("buy_probability"))
 
 
 def forecast_quality(scores: DataFrame, orders: DataFrame, as_of, horizon: int) -> DataFrame:

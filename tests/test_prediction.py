@@ -7,6 +7,8 @@ import random
 
 import pytest
 from conftest import assert_same_bag, duck_rows, rows_of
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from emporium.operators import prediction
 from emporium.operators.governance import visible_rows
@@ -61,6 +63,15 @@ def test_scores_use_no_later_orders(spark):
     assert quality["pairs_in_order"] > 0.6
 
 
+def test_scores_after_rows_were_observed(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    days = [(f"c{i}", dt.date(2026, 1, 1) + dt.timedelta(days=i * k % 100)) for i in range(1, 60) for k in (1, 7, 11)]
+    scores = prediction.repeat_probability(spark.createDataFrame(days, "customer_id string, order_date date"), dt.date(2026, 3, 20), 30).collect()
+    assert scores and all(0 < r["buy_probability"] < 1 for r in scores)
+
+
 def test_scores_without_examples(spark):
     table = spark.createDataFrame([("a", dt.date(2026, 6, 1))], "customer_id string, order_date date")
     assert [tuple(r) for r in prediction.repeat_probability(table, dt.date(2026, 6, 10), 30).collect()] == [("a", 0.0)]
